@@ -64,3 +64,53 @@ def unstandardize(df: DataFrame, stats: DataFrame, cols, prefix: str = "z_") ->
     joined = df.crossJoin(F.broadcast(stats))
     out = [c for c in df.columns if c not in [prefix + x for x in cols]]
     return joined.select(*out, *[(F.col(prefix + c) * F.col(f"{c}__scale") + F.col(f"{c}__mean")).alias(c) for c in cols])
+
+
+def smote(train: DataFrame, features, id_col: str = "customer_id", label: str = "exited", k: int = 5,
+          seed: int = 42, minority: int = 1) -> DataFrame:
+    """Synthetic minority rows until both classes are the same size.
+
+    Synthetic row i picks a parent among the minority rows, one of the
+    parent's ``k`` nearest minority neighbours (itself excluded) and a gap
+    u, all by keyed random numbers, and lies at ``x + u * (neighbour - x)``
+    for every feature (0/1 columns included). Synthetic rows get ids
+    ``-(i + 1)`` and ``parent_id`` / ``neighbour_id`` columns; real rows are
+    returned unchanged with ``is_synthetic = false``.
+    """
+    from churnkit.operators.neighbours import knn_join
+
+    features = list(features)
+    minor = train.where(F.col(label) == minority).select(id_col, *features)
+    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes = {r[label]: r["n"] for r in counts}
+    n_min = sizes.get(minority, 0)
+    n_max = max([v for c, v in sizes.items() if c != minority], default=0)
+    deficit = n_max - n_min
+    real = train.withColumn("is_synthetic", F.lit(False)).withColumn("parent_id", F.lit(None).cast("long")).withColumn(
+        "neighbour_id", F.lit(None).cast("long"))
+    if deficit <= 0 or n_min < 2:
+        return real
+    neighbours = knn_join(minor, minor, features, k, left_id=id_col, right_id=id_col, exclude_self=True)
+    k_eff = min(k, n_min - 1)
+    numbered = running_total(minor.withColumn("_one", F.lit(1).cast("long")), [], [id_col], ["_one"]).select(
+        (F.col("cum__one") - 1).alias("_pos"), F.col(id_col).alias("parent_id"), *[F.col(c).alias(f"p_{c}") for c in features])
+    draws = train.sparkSession.range(deficit).select(
+        F.col("id").alias("_i"),
+        F.floor(keyed_uniform(seed, "smote:parent", F.col("id")) * F.lit(n_min)).cast("long").alias("_pos"),
+        (F.floor(keyed_uniform(seed, "smote:neighbour", F.col("id")) * F.lit(k_eff)) + 1).cast("int").alias("rank"),
+        keyed_uniform(seed, "smote:gap", F.col("id")).alias("_gap"),
+    )
+    with_parent = draws.join(numbered, "_pos")
+    with_nb = with_parent.join(
+        neighbours.select(F.col(id_col).alias("parent_id"), "neighbour_id", "rank"), ["parent_id", "rank"]
+    ).join(minor.select(F.col(id_col).alias("neighbour_id"), *[F.col(c).alias(f"n_{c}") for c in features]), "neighbour_id")
+    synth = with_nb.select(
+        (-(F.col("_i") + 1)).cast("long").alias(id_col),
+        *[(F.col(f"p_{c}") + F.col("_gap") * (F.col(f"n_{c}") - F.col(f"p_{c}"))).alias(c) for c in features],
+        F.lit(minority).cast(train.schema[label].dataType).alias(label),
+        F.lit(True).alias("is_synthetic"), "parent_id", "neighbour_id",
+    )
+    others = [c for c in train.columns if c not in features and c not in (id_col, label)]
+    for c in others:
+        synth = synth.withColumn(c, F.lit(None).cast(train.schema[c].dataType))
+    return real.unionByName(synth.select(*real.columns))

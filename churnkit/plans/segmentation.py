@@ -145,3 +145,55 @@ grid AS (SELECT r.run_date, s.segment FROM (SELECT DISTINCT run_date FROM c) r,
 f AS (SELECT g.run_date, g.segment, coalesce(c.n, 0) AS n FROM grid g LEFT JOIN c USING (run_date, segment))
 SELECT run_date, CAST(segment AS INTEGER) AS segment, n, 100.0 * n / sum(n) OVER (PARTITION BY run_date) AS share_pct FROM f
 """
+
+
+# ------------------------------------------------------------ fitted segmentations
+
+def _training_z(spark: SparkSession, tables_dir: str):
+    """Scaled, oversampled training rows (training-split statistics)."""
+    from churnkit.plans.training import Z, prepared
+    from churnkit.operators.sampling import smote
+    z, _ = prepared(spark, tables_dir)
+    return smote(z.where("split = 'train'"), Z), z
+
+
+def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-segment k-means on the scaled, oversampled training set: best of ten runs."""
+    from churnkit.operators.clustering import centers_table, kmeans_fit as fit
+    train, _ = _training_z(spark, tables_dir)
+    centers, cost = fit(train, k=4, n_init=10)
+    from pyspark.sql import functions as F
+    return centers_table(spark, centers).withColumn("training_cost", F.lit(cost))
+
+
+def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inertia, Davies-Bouldin and Calinski-Harabasz for k = 2..8 and the chosen k."""
+    from churnkit.operators.clustering import select_k as choose
+    train, _ = _training_z(spark, tables_dir)
+    return choose(train.persist(), n_init=3)
+
+
+def refit_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit the stored segmentation on the current customers, keeping segment numbers."""
+    from pyspark.sql import functions as F
+    from churnkit.operators.clustering import centers_table, refit_centroids as refit
+    old = seg.centroid_matrix(tables.segment_centroids(spark, tables_dir))
+    batch = seg.zscore_features(features(spark, tables_dir))
+    new = refit(batch, old)
+    old_t = centers_table(spark, old).withColumnRenamed("center", "old_center")
+    return centers_table(spark, new).join(old_t, ["segment", "feature"], "left").orderBy("segment", "feature").select(
+        "segment", "feature", "center", "old_center", F.lit(len(new)).alias("k"))
+
+
+def segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose k, fit k-means on the oversampled training set, assign every customer, write the table."""
+    from pyspark.sql import functions as F
+    from churnkit.operators.clustering import centers_table, kmeans_fit as fit, select_k as choose
+    train, z = _training_z(spark, tables_dir)
+    train = train.persist()
+    scores = choose(train, n_init=3)
+    k = scores.where("chosen").head()["k"]
+    centers, _ = fit(train, k=int(k), n_init=10)
+    write_and_reload(centers_table(spark, centers), output_path(spark, "segments", "fitted_centroids"))
+    assigned = seg.assign_segment(z, centers).select("customer_id", "split", "exited", "segment", "distance_sq")
+    return write_and_reload(assigned.withColumn("k", F.lit(int(k))), output_path(spark, "segments", "fitted_assignment"))

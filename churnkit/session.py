@@ -13,7 +13,9 @@ set one explicitly.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +37,7 @@ def build_session(app_name: str = "churnkit", master: str | None = None, conf: d
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    pin_utc(spark)
+    prepare(spark)
     return spark
 
 
@@ -45,6 +47,45 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``churnkit`` importable by the executors' Python workers (like ``--py-files``).
+
+    The package is zipped once per Spark application into the shared folder
+    and added with ``addPyFile``; a cluster that installs the package on its
+    executors needs none of this, and a second call is a no-op.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        # A remote shared folder: the package is expected to be installed on the executors.
+        _SHIPPED.add(key)
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(base.replace("file:", ""), "churnkit", "code", key)
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "churnkit.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+def prepare(spark: SparkSession) -> None:
+    """Session settings every job relies on: UTC months and the package on executors."""
+    pin_utc(spark)
+    ship_package(spark)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None)

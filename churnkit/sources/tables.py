@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.session import pin_utc
+from churnkit.session import prepare
 
 BANK_CUSTOMERS = (
     "customer_id", "surname", "credit_score", "geography", "gender", "age", "tenure",
@@ -34,7 +34,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) -> DataFrame:
     """Read one Parquet table of a table set, optionally pruned to ``columns``."""
-    pin_utc(spark)
+    prepare(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
 
