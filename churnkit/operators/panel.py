@@ -39,6 +39,13 @@ def monthly_movements(txns: DataFrame, start: str = PANEL_START, end: str = PANE
     )
 
 
+def floored_running_balance(df: DataFrame, key: str, order: str, opening: str, flow: str, out: str = "balance") -> DataFrame:
+    """``b = max(b_prev + flow, 0)`` from ``max(opening, 0)``, per key in ``order``, without recursion."""
+    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    level = df.withColumn("_s", F.greatest(F.col(opening), F.lit(0.0)) + F.sum(flow).over(w))
+    return level.withColumn(out, F.col("_s") - F.least(F.lit(0.0), F.min("_s").over(w))).drop("_s")
+
+
 def monthly_panel(current: DataFrame, txns: DataFrame, start: str = PANEL_START, end: str = PANEL_END,
                   frequency_floor: float = 0.5, flow_share: float = 0.1, default_income: float = 5000.0,
                   default_opening: float = 10000.0, partitions: int | None = None) -> DataFrame:
@@ -59,11 +66,9 @@ def monthly_panel(current: DataFrame, txns: DataFrame, start: str = PANEL_START,
         F.greatest(F.coalesce(F.col("movements"), F.lit(0)).cast("double"), F.lit(frequency_floor)).alias("frequency"),
         "monthly_income", "_opening",
     )
-    w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    flow = F.lit(flow_share) * (F.col("monthly_income") - F.col("spend"))
-    level = panel.withColumn("_s", F.col("_opening") + F.sum(flow).over(w))
-    balance = F.col("_s") - F.least(F.lit(0.0), F.min("_s").over(w))
-    return level.select("customer_id", "month", "spend", "frequency", "monthly_income", balance.alias("balance"))
+    panel = panel.withColumn("_flow", F.lit(flow_share) * (F.col("monthly_income") - F.col("spend")))
+    panel = floored_running_balance(panel, "customer_id", "month", "_opening", "_flow")
+    return panel.select("customer_id", "month", "spend", "frequency", "monthly_income", "balance")
 
 
 def panel_indicators(panel: DataFrame, window: int = 3, eps: float = 1e-6, theta: float = 0.30) -> DataFrame:
