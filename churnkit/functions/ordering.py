@@ -14,6 +14,12 @@ cumulative sums in three distributed steps:
 
 Equal keys always land in the same bucket, so the result equals the plain
 window for any data; the quantile cuts only balance the work.
+
+The bucketed plan costs a few extra stages. With ``buckets="auto"`` one
+cheap aggregation first measures the largest group: groups that fit one
+task comfortably (``plain_below`` rows) use the plain window, larger ones
+the bucketed plan. ``buckets=1`` always uses the plain window, for callers
+whose groups are many and small by construction.
 """
 
 from __future__ import annotations
@@ -22,7 +28,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_total(df: DataFrame, group_cols, order_cols, value_cols, buckets: int = 64, prefix: str = "cum_") -> DataFrame:
+PLAIN_BELOW = 2_000_000
+
+
+def running_total(df: DataFrame, group_cols, order_cols, value_cols, buckets="auto", prefix: str = "cum_",
+                  plain_below: int = PLAIN_BELOW) -> DataFrame:
     """Add ``<prefix><v>`` = sum of ``v`` over the group's rows up to and including this row.
 
     Rows are ordered by ``order_cols`` (ascending); the caller makes the
@@ -32,6 +42,12 @@ def running_total(df: DataFrame, group_cols, order_cols, value_cols, buckets: in
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     value_cols = list(value_cols)
+    if buckets == "auto":
+        largest = df.groupBy(*group_cols).count().agg(F.max("count")).head()[0] or 0
+        buckets = 1 if largest < plain_below else 64
+    if buckets <= 1:
+        w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select("*", *[F.sum(v).over(w).alias(f"{prefix}{v}") for v in value_cols])
     key = order_cols[0]
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*group_cols).agg(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.ordering import running_total
-from churnkit.functions.random import keyed_uniform
+from churnkit.functions.random import keyed_uniform_fast
 from churnkit.functions.stats import z_two_sided_p
 
 
@@ -48,10 +48,10 @@ def _counts_with_totals(counts: DataFrame, group_cols) -> DataFrame:
     return cum.join(totals, list(group_cols)) if group_cols else cum.crossJoin(F.broadcast(totals))
 
 
-def auc_from_counts(counts: DataFrame, group_cols) -> DataFrame:
+def auc_from_counts(counts: DataFrame, group_cols, buckets="auto") -> DataFrame:
     """Exact AUC with ties as one half, from :func:`score_counts` rows."""
     group_cols = list(group_cols)
-    cum = running_total(counts, group_cols, ["score"], ["neg"])
+    cum = running_total(counts, group_cols, ["score"], ["neg"], buckets=buckets)
     part = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.lit(0.5) * F.col("neg"))
     out = cum.groupBy(*group_cols).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(part).alias("_u")
@@ -152,9 +152,10 @@ def delong_test(pairs: DataFrame, by=("run_date",), alpha: float = 0.001) -> Dat
     ``pairs`` has ``by, customer_id, label, score_a, score_b``.
     """
     by = list(by)
+    # Both models' rows are read twice (placements, then lookup); keep them rather than recompute.
     long = pairs.select(*by, "customer_id", "label", F.lit("a").alias("_m"), F.col("score_a").alias("score")).unionByName(
         pairs.select(*by, "customer_id", "label", F.lit("b").alias("_m"), F.col("score_b").alias("score"))
-    )
+    ).persist()
     grp = by + ["_m"]
     place = _placements(long, grp)
     placed = long.join(place, grp + ["score"]).select(
@@ -196,16 +197,17 @@ def bootstrap_auc_gap(pairs: DataFrame, by=("run_date",), replicates: int = 2000
     by = list(by)
     cls = by + ["label"]
     base = pairs.withColumn("one", F.lit(1).cast("long"))
+    # The numbered pairs are read three times below; keep them rather than recompute their lineage.
     indexed = running_total(base, cls, ["customer_id"], ["one"]).select(
         *cls, (F.col("cum_one") - 1).alias("idx"), "score_a", "score_b"
-    )
+    ).persist()
     sizes = indexed.groupBy(*cls).agg(F.count(F.lit(1)).alias("n_c"))
     with_n = indexed.join(sizes, cls)
     draws = with_n.select(*cls, "n_c", "idx", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
-    key = F.concat_ws("|", *[F.col(c).cast("string") for c in cls])
     draws = draws.select(
         *cls, "rep",
-        F.floor(keyed_uniform(seed, "bootstrap", key, F.col("rep"), F.col("idx")) * F.col("n_c")).cast("long").alias("idx"),
+        F.floor(keyed_uniform_fast(seed, "bootstrap", *[F.col(c) for c in cls], F.col("rep"), F.col("idx"))
+                * F.col("n_c")).cast("long").alias("idx"),
     )
     weights = draws.groupBy(*cls, "rep", "idx").agg(F.count(F.lit(1)).alias("w"))
     drawn = weights.join(indexed, cls + ["idx"])
@@ -217,7 +219,8 @@ def bootstrap_auc_gap(pairs: DataFrame, by=("run_date",), replicates: int = 2000
         F.sum(F.when(F.col("label") == 1, F.col("w")).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col("label") == 0, F.col("w")).otherwise(0)).alias("neg"),
     )
-    auc = auc_from_counts(counts, grp)
+    # One group per (run, replicate, model): many small groups, so plain windows spread the work.
+    auc = auc_from_counts(counts, grp, buckets=1)
     gap = auc.groupBy(*by, "rep").agg(
         (F.lit(100.0) * (F.sum(F.when(F.col("_m") == "a", F.col("auc"))) - F.sum(F.when(F.col("_m") == "b", F.col("auc"))))).alias("gap")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnkit.operators import panel as pn
 from churnkit.operators import transactions as tx
@@ -27,8 +28,17 @@ def panel_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dense customer-by-month panel, written partitioned by month."""
-    return write_and_reload(panel_frame(spark, tables_dir), output_path(spark, "activity", "panel"), partition_by=["month"]).select(
+    """The dense customer-by-month panel, written partitioned by month.
+
+    Rows are clustered by month before the write, each month spread over
+    ``shuffle partitions // 108`` customer buckets (at least one), so the
+    table gets a bounded number of files per month at any scale.
+    """
+    panel = panel_frame(spark, tables_dir)
+    per_month = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 108)
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(per_month))
+    clustered = panel.repartition("month", bucket)
+    return write_and_reload(clustered, output_path(spark, "activity", "panel"), partition_by=["month"]).select(
         "customer_id", "month", "spend", "frequency", "monthly_income", "balance")
 
 
