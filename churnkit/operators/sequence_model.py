@@ -4,8 +4,8 @@ Training is data-parallel: each epoch broadcasts the current weights, every
 partition of the training table runs one local epoch of mini-batch Adam
 (batch 64, gradient norm clipped at 1) from those weights in
 ``mapInPandas``, and the new weights are averaged by the partitions' row
-counts (federated averaging, McMahan et al. 2017). Only the weight vectors
-(tens of thousands of numbers per partition) reach the driver.
+counts (federated averaging, McMahan et al. 2017) with an element-wise Spark
+aggregation, so only the averaged weight vector reaches the driver.
 
 The network: LSTM(9 -> 64) -> dropout 0.3 -> LSTM(64 -> 64) -> linear
 head on the last step's output. The loss is binary cross-entropy on the
@@ -148,14 +148,23 @@ def _to_array(seqs) -> np.ndarray:
 
 
 def fit_sequence_model(train: DataFrame, seq_col: str = "sequence", label: str = "exited", epochs: int = 25,
-                       lr: float = 1e-3, batch: int = 64, hidden: int = 64, seed: int = 42) -> np.ndarray:
-    """Train by federated averaging over the partitions of ``train``; returns the flat weights."""
+                       lr: float = 1e-3, batch: int = 64, hidden: int = 64, seed: int = 42,
+                       rows_per_partition: int = 20000) -> np.ndarray:
+    """Train by federated averaging over the partitions of ``train``; returns the flat weights.
+
+    Partitions hold about ``rows_per_partition`` rows, so every local epoch
+    sees enough mini-batches; the weighted average of the partitions'
+    weights is an element-wise Spark aggregation, so one vector, not one per
+    partition, reaches the driver.
+    """
     counts = train.agg(F.count_if(F.col(label) == 0).alias("n0"), F.count_if(F.col(label) == 1).alias("n1")).head()
     pos_weight = float(counts["n0"]) / max(int(counts["n1"]), 1)
     first = train.select(F.size(F.col(seq_col)[0]).alias("d")).head()
     n_in = int(first["d"]) if first else 9
     net = LSTMNet(n_in, hidden, seed=seed)
-    rows = train.select(F.col(seq_col).alias("s"), F.col(label).cast("double").alias("y")).persist()
+    n_rows = int(counts["n0"]) + int(counts["n1"])
+    parts = max(1, -(-n_rows // rows_per_partition))
+    rows = train.select(F.col(seq_col).alias("s"), F.col(label).cast("double").alias("y")).repartition(parts).persist()
     schema = T.StructType([T.StructField("w", T.ArrayType(T.DoubleType())), T.StructField("n", T.LongType())])
     sc = train.sparkSession.sparkContext
     for epoch in range(epochs):
@@ -172,11 +181,12 @@ def fit_sequence_model(train: DataFrame, seq_col: str = "sequence", label: str =
             local_epoch(local, x, y, pos_weight, lr, batch, seed=seed * 1000 + epoch + len(y))
             yield pd.DataFrame({"w": [local.get().tolist()], "n": [len(y)]})
 
-        parts = rows.mapInPandas(run, schema).collect()
+        local = rows.mapInPandas(run, schema)
+        summed = local.select(F.posexplode("w").alias("i", "v"), "n").groupBy("i").agg(
+            (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("avg")).orderBy("i").collect()
         weights.unpersist()
-        total = sum(p["n"] for p in parts)
-        if total:
-            net.set(sum(np.asarray(p["w"]) * p["n"] for p in parts) / total)
+        if summed:
+            net.set(np.array([r["avg"] for r in summed], dtype="float64"))
     rows.unpersist()
     return net.get()
 

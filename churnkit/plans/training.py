@@ -47,7 +47,7 @@ from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload
 
 Z = [f"z_{c}" for c in MODEL_FEATURES]
-SETTINGS = {"boost_rounds": 200, "forest_trees": 200, "forest_depth": 30, "epochs": 25, "seed": 42, "version": 1}
+SETTINGS = {"boost_rounds": 200, "forest_trees": 200, "forest_depth": 30, "epochs": 25, "seed": 42, "version": 2}
 
 
 def model_dir(spark: SparkSession, tables_dir: str, settings: dict = SETTINGS) -> str:

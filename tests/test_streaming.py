@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnkit.operators import drift, evaluation, segments as seg
-from churnkit.operators.customers import current_customers, customer_features
+from churnkit.operators.customers import current_customers
 from churnkit.plans.streams import tracking_input
 from churnkit.session import run_path
 from churnkit.sources import tables
