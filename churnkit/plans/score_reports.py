@@ -315,3 +315,47 @@ full_ AS (
 )
 SELECT run_date, model_name, w / sum(w) OVER (PARTITION BY run_date) AS weight FROM s
 """
+
+# Page-Hinkley, row by row: a recursive statement carries the detector state
+# (n, mean, cum, low) along each model's error stream and resets after an alarm.
+PAGE_HINKLEY_ALARMS_SQL = ERROR_STREAM_SQL.replace("SELECT model_name, row_number()", "SELECT model_name, run_date, row_number()", 1)
+PAGE_HINKLEY_ALARMS_SQL = "WITH RECURSIVE es AS (" + PAGE_HINKLEY_ALARMS_SQL + """),
+ph AS (
+  SELECT model_name, CAST(-1 AS BIGINT) AS seq, 0 AS n, 0.0::DOUBLE AS mean, 0.0::DOUBLE AS cum, 0.0::DOUBLE AS low,
+         false AS alarm
+  FROM (SELECT DISTINCT model_name FROM es)
+  UNION ALL
+  SELECT model_name, seq, n, mean, cum, low, cum - low > 50 AS alarm FROM (
+    SELECT s.model_name, s.seq, s.n, s.mean, s.cum, least(s.low0, s.cum) AS low FROM (
+      SELECT m.model_name, m.seq, m.n, m.mean, m.cum0 + m.x - m.mean - 0.01 AS cum, m.low0 FROM (
+        SELECT e.model_name, e.seq, e.error AS x,
+               CASE WHEN p.alarm THEN 1 ELSE p.n + 1 END AS n,
+               CASE WHEN p.alarm THEN 0.0 ELSE p.mean END
+                 + (e.error - CASE WHEN p.alarm THEN 0.0 ELSE p.mean END) / (CASE WHEN p.alarm THEN 1 ELSE p.n + 1 END) AS mean,
+               CASE WHEN p.alarm THEN 0.0 ELSE p.cum END AS cum0,
+               CASE WHEN p.alarm THEN 0.0 ELSE p.low END AS low0
+        FROM ph p JOIN es e ON e.model_name = p.model_name AND e.seq = p.seq + 1
+      ) m
+    ) s
+  )
+), alarms AS (SELECT model_name, seq FROM ph WHERE alarm)"""
+
+PAGE_HINKLEY_SQL = PAGE_HINKLEY_ALARMS_SQL + """
+SELECT a.model_name, a.seq, e.scored_at FROM alarms a JOIN es e USING (model_name, seq)
+"""
+
+SCORE_ALARMS_SQL = PAGE_HINKLEY_ALARMS_SQL + """,
+tot AS (SELECT model_name, count(*) AS rows, max(seq) AS last_seq FROM es GROUP BY ALL),
+runs AS (SELECT model_name, run_date, min(seq) AS start FROM es GROUP BY ALL),
+cps AS (SELECT r.model_name, r.start FROM runs r
+        WHERE r.run_date > (SELECT min(run_date) FROM runs q WHERE q.model_name = r.model_name)),
+graded AS (
+  SELECT a.model_name, a.seq, min(abs(a.seq - c.start)) AS dist
+  FROM alarms a LEFT JOIN cps c USING (model_name) GROUP BY ALL
+)
+SELECT t.model_name, t.rows, (SELECT count(*) FROM cps c WHERE c.model_name = t.model_name) AS changes,
+       (SELECT count(*) FROM graded g WHERE g.model_name = t.model_name AND g.dist <= greatest(3, t.rows // 20)) AS true_alarms,
+       (SELECT count(*) FROM graded g WHERE g.model_name = t.model_name AND (g.dist IS NULL OR g.dist > greatest(3, t.rows // 20))) AS false_alarms,
+       (SELECT min(g.dist) FROM graded g WHERE g.model_name = t.model_name) AS delay
+FROM tot t
+"""
