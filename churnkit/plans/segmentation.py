@@ -31,12 +31,13 @@ def cluster_inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def davies_bouldin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Davies-Bouldin index of the stored-centroid segmentation."""
-    return seg.davies_bouldin(assigned_frame(spark, tables_dir))
+    # The assignment feeds three aggregations; cache it instead of recomputing it each time.
+    return seg.davies_bouldin(assigned_frame(spark, tables_dir).persist())
 
 
 def calinski_harabasz(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calinski-Harabasz index of the stored-centroid segmentation."""
-    return seg.calinski_harabasz(assigned_frame(spark, tables_dir))
+    return seg.calinski_harabasz(assigned_frame(spark, tables_dir).persist())
 
 
 def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
