@@ -25,34 +25,48 @@ def calendar(spark, start: str = PANEL_START, end: str = PANEL_END) -> DataFrame
     )
 
 
-def monthly_churn_rate(current: DataFrame, txns: DataFrame, start: str = PANEL_START, end: str = PANEL_END) -> DataFrame:
+def monthly_churn_rate(current: DataFrame, txns: DataFrame, start: str = PANEL_START, end: str = PANEL_END,
+                       by=()) -> DataFrame:
     """At-risk customers, leavers and churn rate for every month of the calendar.
 
     A churned customer leaves in the month of its last booked movement (one
     without movements is ignored); a customer is at risk from its opening
     month to its leaving month, or to the end of the calendar if it stays.
+
+    ``by`` names columns of ``current`` (a segment, say) that split the
+    rates: every group that has a customer gets every calendar month.
     """
     spark = current.sparkSession
+    by = list(by)
     # Exact copies do not change a maximum, so no de-duplication is needed.
     last_move = txns.groupBy("customer_id").agg(F.max("booked_at").alias("_last"))
-    people = current.where(F.col("exited").isin(0, 1)).select("customer_id", "exited", "opened_on")
+    people = current.where(F.col("exited").isin(0, 1)).select("customer_id", "exited", "opened_on", *by)
     people = people.join(last_move, "customer_id", "left").where((F.col("exited") == 0) | F.col("_last").isNotNull())
     first = F.to_date(F.lit(start))
     last = F.to_date(F.lit(end))
     leave = F.when(F.col("exited") == 1, utc_month(F.col("_last")))
     begin = F.greatest(F.trunc("opened_on", "month"), first)
     stop = F.least(F.coalesce(leave, last), last)
-    spans = people.select(begin.alias("begin"), stop.alias("stop"), leave.alias("leave"))
-    opens = spans.where(F.col("begin") <= F.col("stop")).groupBy(F.col("begin").alias("month")).agg(F.count(F.lit(1)).alias("d"))
-    closes = spans.where(F.col("begin") <= F.col("stop")).groupBy(F.add_months("stop", 1).alias("month")).agg(
-        (-F.count(F.lit(1))).alias("d"))
-    leavers = spans.where(F.col("leave").isNotNull()).groupBy(F.col("leave").alias("month")).agg(F.count(F.lit(1)).alias("leavers"))
-    deltas = opens.unionByName(closes).groupBy("month").agg(F.sum("d").alias("d"))
+    spans = people.select(*by, begin.alias("begin"), stop.alias("stop"), leave.alias("leave"))
+    live = spans.where(F.col("begin") <= F.col("stop"))
+    opens = live.groupBy(*by, F.col("begin").alias("month")).agg(F.count(F.lit(1)).alias("d"))
+    closes = live.groupBy(*by, F.add_months("stop", 1).alias("month")).agg((-F.count(F.lit(1))).alias("d"))
+    leavers = spans.where(F.col("leave").isNotNull()).groupBy(*by, F.col("leave").alias("month")).agg(
+        F.count(F.lit(1)).alias("leavers"))
+    deltas = opens.unionByName(closes).groupBy(*by, "month").agg(F.sum("d").alias("d"))
     months = calendar(spark, start, end)
-    grid = months.join(F.broadcast(deltas), "month", "left").join(F.broadcast(leavers), "month", "left")
-    run = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    keys = ["month", *by]
+    if by:
+        # Groups x months is small (segments times 108), but it grows with
+        # the number of groups, so it is joined without a broadcast hint.
+        groups = people.select(*by).distinct()
+        months = groups.crossJoin(F.broadcast(months))
+        grid = months.join(deltas, keys, "left").join(leavers, keys, "left")
+    else:
+        grid = months.join(F.broadcast(deltas), "month", "left").join(F.broadcast(leavers), "month", "left")
+    run = Window.partitionBy(*by).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     out = grid.select(
-        "month",
+        *by, "month",
         F.sum(F.coalesce(F.col("d"), F.lit(0))).over(run).cast("long").alias("at_risk"),
         F.coalesce(F.col("leavers"), F.lit(0)).cast("long").alias("leavers"),
     )

@@ -5,14 +5,17 @@ again when a row is re-delivered (an exact copy) or corrected (a later
 ``updated_at``). The current state of a customer is its row with the
 greatest ``updated_at``.
 
-Picking that row is an aggregation, not a window: ``max_by`` over a struct
-keeps partial aggregation on the map side, so one shuffle by
-``customer_id`` carries at most one row per customer per task.
+Picking that row is a ``row_number() = 1`` filter over a window by
+customer. Spark plans it as a group limit on both sides of the shuffle: each
+task keeps only its newest row per customer before the exchange, so a
+customer with many versions moves at most one row per task, like a partial
+aggregation. Unlike an aggregation over a struct of all columns, the window
+lets Catalyst prune the scan to the columns a query actually uses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.parsing import tidy_title
@@ -32,10 +35,9 @@ def strip_space(c: Column) -> Column:
 
 
 def latest_rows(df: DataFrame, key: str = "customer_id", version: str = "updated_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``."""
-    others = [c for c in df.columns]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-    return picked.select("_row.*")
+    """One row per ``key``: the row with the greatest ``version`` (any one of equal copies)."""
+    newest = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
+    return df.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def current_customers(bank_customers: DataFrame) -> DataFrame:

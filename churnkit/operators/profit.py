@@ -10,7 +10,7 @@ compare models on the same customers, as ``profit_by_segment`` does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,6 +70,47 @@ def profit_by_segment(scores: DataFrame, current: DataFrame, values: DataFrame,
     )
 
 
+# Targeting thresholds of the profit curve: 0.05, 0.10, ..., 0.95.
+CURVE_THRESHOLDS = tuple(j / 20 for j in range(1, 20))
+
+
+def profit_curve(scores: DataFrame, values: DataFrame, thresholds=CURVE_THRESHOLDS, success: float = 0.20,
+                 cost: float = 5.0, group_cols=("model_name", "run_date")) -> DataFrame:
+    """Expected campaign profit at each targeting threshold, per model and run.
+
+    A contact's expected gain does not depend on the threshold; only whether
+    the contact is made does. So each score is put in the band of the
+    highest threshold it reaches, one aggregation gives the count and gain
+    of every band (at most one row per threshold and group, combined on each
+    task before the shuffle), and a threshold's profit is the sum over the
+    bands at or above it. ``best`` marks the threshold with the greatest
+    profit in cents, the lowest such threshold on ties.
+    """
+    ts = sorted(float(t) for t in thresholds)
+    cuts = F.array(*[F.lit(t) for t in ts])
+    group_cols = list(group_cols)
+    s = scores.where(F.col("score").isNotNull()).join(values, "customer_id")
+    band = F.size(F.filter(cuts, lambda t: F.col("score") >= t))
+    gain = F.col("score") * F.col("value") * F.lit(success) - (F.lit(1.0) - F.col("score")) * F.lit(cost)
+    bands = s.groupBy(*group_cols, band.alias("band")).agg(F.count(F.lit(1)).alias("n"), F.sum(gain).alias("gain"))
+    spread = bands.select(*group_cols, "band", "n", "gain", F.explode(F.sequence(F.lit(1), F.lit(len(ts)))).alias("j"))
+    reached = F.col("band") >= F.col("j")
+    curve = spread.groupBy(*group_cols, "j").agg(
+        F.sum("n").alias("scored"),
+        F.sum(F.when(reached, F.col("n")).otherwise(F.lit(0))).alias("targeted"),
+        F.sum(F.when(reached, F.col("gain")).otherwise(F.lit(0.0))).alias("expected_profit"),
+    )
+    rank = Window.partitionBy(*group_cols).orderBy(F.round("expected_profit", 2).desc(), F.col("j"))
+    return curve.select(
+        *group_cols,
+        F.element_at(cuts, F.col("j")).alias("threshold"),
+        "scored", "targeted",
+        (F.col("targeted") / F.col("scored")).alias("target_share"),
+        "expected_profit",
+        (F.row_number().over(rank) == 1).alias("best"),
+    )
+
+
 def false_positive_cost(confusion: DataFrame, cost: float = 5.0, group_cols=("model_name", "run_date")) -> DataFrame:
     """Money spent contacting customers who would have stayed: ``fp * cost``."""
     return confusion.select(*group_cols, "fp", (F.col("fp") * F.lit(cost)).alias("cost"))

@@ -37,14 +37,29 @@ def centroid_matrix(centroids: DataFrame, features=SEGMENT_FEATURES) -> dict[int
     return dict(sorted(out.items()))
 
 
-def squared_distance(zcols, center) -> Column:
-    return sum(((F.col(c) - F.lit(v)) * (F.col(c) - F.lit(v)) for c, v in zip(zcols, center)), F.lit(0.0))
+def _double(v: float) -> str:
+    # repr is the shortest text that reads back as the same double.
+    return f"{float(v)!r}D"
+
+
+def squared_distance_sql(zcols, center) -> str:
+    """SQL text of the squared distance from ``zcols`` to one centre."""
+    terms = [f"((`{c}` - {_double(v)}) * (`{c}` - {_double(v)}))" for c, v in zip(zcols, center)]
+    text = "0.0D"
+    for t in terms:
+        text = f"({text} + {t})"
+    return text
 
 
 def nearest(zcols, centers: dict[int, list[float]]) -> Column:
-    """Struct ``(distance_sq, segment)`` of the nearest centre; the lowest segment wins ties."""
-    cands = [F.struct(squared_distance(zcols, c).alias("distance_sq"), F.lit(s).alias("segment")) for s, c in centers.items()]
-    return F.array_min(F.array(*cands))
+    """Struct ``(distance_sq, segment)`` of the nearest centre; the lowest segment wins ties.
+
+    Built as one SQL expression so that k centres of d features cost one
+    call to the JVM, not k x d, which matters when it is rebuilt per batch.
+    """
+    cands = [f"named_struct('distance_sq', {squared_distance_sql(zcols, c)}, 'segment', {int(s)})"
+             for s, c in centers.items()]
+    return F.expr(f"array_min(array({', '.join(cands)}))")
 
 
 def zscore_features(features: DataFrame, cols=SEGMENT_FEATURES) -> DataFrame:

@@ -93,6 +93,11 @@ def profit_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_report(report, output_path(spark, "reports", "campaign_profit"))
 
 
+def campaign_roi_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected campaign profit per model and run as the targeting threshold goes from 0.05 to 0.95."""
+    return profit.profit_curve(tables.score_log(spark, tables_dir), value_of(current(spark, tables_dir)))
+
+
 def false_positive_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost of contacting customers who would have stayed, per model and run."""
     return profit.false_positive_cost(confusion_matrix(spark, tables_dir))
@@ -234,6 +239,32 @@ FROM score_log s JOIN val v USING (customer_id)
 WHERE s.score IS NOT NULL
 """
 
+# The profit curve, brute force: every score is paired with every threshold.
+CAMPAIGN_ROI_CURVE_SQL = """
+WITH cur AS (
+  SELECT * FROM bank_customers
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1
+), val AS (
+  SELECT customer_id, CASE WHEN estimated_salary IS NULL THEN 10000.0
+         ELSE least(greatest(estimated_salary / 12 * 24 * 0.05, 500), 30000) END AS value FROM cur
+), s AS (
+  SELECT s.model_name, s.run_date, s.score, v.value
+  FROM score_log s JOIN val v USING (customer_id) WHERE s.score IS NOT NULL
+), t AS (
+  SELECT CAST(j AS DOUBLE) / 20 AS threshold FROM range(1, 20) r(j)
+), c AS (
+  SELECT s.model_name, s.run_date, t.threshold, count(*) AS scored,
+         count(*) FILTER (WHERE s.score >= t.threshold) AS targeted,
+         coalesce(sum(s.score * s.value * 0.20 - (1 - s.score) * 5.0) FILTER (WHERE s.score >= t.threshold), 0.0)
+           AS expected_profit
+  FROM s, t GROUP BY ALL
+)
+SELECT model_name, run_date, threshold, scored, targeted, targeted / scored AS target_share, expected_profit,
+       row_number() OVER (PARTITION BY model_name, run_date ORDER BY round(expected_profit, 2) DESC, threshold) = 1
+         AS best
+FROM c
+"""
+
 CUSTOMER_VALUE_SQL = """
 WITH cur AS (
   SELECT * FROM bank_customers

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnkit.operators import churn_rates
 from churnkit.operators import segments as seg
 from churnkit.operators.sampling import stratified_split
-from churnkit.plans.inputs import features
+from churnkit.plans.inputs import current, features
 from churnkit.session import output_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload
@@ -50,6 +52,20 @@ def segment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seg.segment_shares(tables.score_log(spark, tables_dir))
 
 
+def churn_by_segment_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leavers over customers at risk per stored segment and calendar month.
+
+    The monthly churn rate of :func:`churn_rates.monthly_churn_rate`, split
+    by each customer's nearest stored centroid, to see which segment drives
+    churn over time. Customers who cannot be placed in a segment (missing
+    features) are left out.
+    """
+    placed = assigned_frame(spark, tables_dir).select("customer_id", "segment")
+    people = current(spark, tables_dir).join(placed, "customer_id")
+    rates = churn_rates.monthly_churn_rate(people, tables.card_transactions(spark, tables_dir), by=["segment"])
+    return rates.select(F.col("segment").cast("int").alias("segment"), "month", "at_risk", "leavers", "churn_rate")
+
+
 def segment_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which segments can train tree and sequence experts and validate locally."""
     assigned = assigned_frame(spark, tables_dir)
@@ -148,6 +164,36 @@ SELECT run_date, CAST(segment AS INTEGER) AS segment, n, 100.0 * n / sum(n) OVER
 """
 
 
+# Churn by segment, brute force: every customer is matched with every month
+# of its at-risk span instead of a running sum of opening and closing counts.
+CHURN_BY_SEGMENT_MONTH_SQL = _Z + """,
+last_move AS (SELECT customer_id, max(booked_at) AS last_at FROM card_transactions GROUP BY customer_id),
+people AS (
+  SELECT a.segment, c.exited, c.opened_on, l.last_at
+  FROM a JOIN cur c USING (customer_id) LEFT JOIN last_move l USING (customer_id)
+  WHERE c.exited = 0 OR l.last_at IS NOT NULL
+), spans AS (
+  SELECT segment, greatest(CAST(date_trunc('month', opened_on) AS DATE), DATE '2015-01-01') AS b,
+         CASE WHEN exited = 1 THEN CAST(date_trunc('month', last_at) AS DATE) END AS lv
+  FROM people
+), months AS (
+  SELECT CAST(range AS DATE) AS month FROM range(DATE '2015-01-01', DATE '2024-01-01', INTERVAL 1 MONTH)
+), grid AS (
+  SELECT s.segment, m.month FROM (SELECT DISTINCT segment FROM spans) s, months m
+), risk AS (
+  SELECT g.segment, g.month, count(p.segment) AS at_risk
+  FROM grid g LEFT JOIN spans p ON p.segment = g.segment AND p.b <= g.month
+    AND g.month <= least(coalesce(p.lv, DATE '2023-12-01'), DATE '2023-12-01')
+  GROUP BY ALL
+), gone AS (
+  SELECT segment, lv AS month, count(*) AS leavers FROM spans WHERE lv IS NOT NULL GROUP BY ALL
+)
+SELECT CAST(r.segment AS INTEGER) AS segment, r.month, r.at_risk, coalesce(g.leavers, 0) AS leavers,
+       CASE WHEN r.at_risk > 0 THEN coalesce(g.leavers, 0) / r.at_risk END AS churn_rate
+FROM risk r LEFT JOIN gone g USING (segment, month)
+"""
+
+
 # ------------------------------------------------------------ fitted segmentations
 
 def _training_z(spark: SparkSession, tables_dir: str):

@@ -5,9 +5,12 @@ assigned to the nearest current centroid, each segment's share of the
 batch is recorded, and every centroid moves ``alpha`` of the way to the
 mean of its batch members (a segment without members stays).
 
-Each month is one distributed job over that month's customers: the
-centroids (k x d numbers) are compiled into the assignment expression,
-and only k rows of counts and sums come back. The state after each month
+The input is first written once to the shared folder, partitioned by
+month, so each month's job reads only that month's files (partition
+pruning), not the whole input, and a lost executor costs no recomputation
+of the input. Each month is then one distributed job over that month's
+customers: the centroids (k x d numbers) are compiled into the assignment
+expression, and only k rows of counts and sums come back. The state after each month
 is written as its own version, ``state/month=YYYY-MM-01``; a restart reads
 the newest version and continues with the following month, so a month
 that was already applied is never applied twice. Writing a version is the
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators.segments import SEGMENT_FEATURES, nearest
+from churnkit.session import run_path
 
 STATE_SCHEMA = "segment int, n bigint, share_pct double, center array<double>"
 
@@ -44,7 +48,11 @@ def track_segments(spark: SparkSession, zrows: DataFrame, start_centers: dict[in
     Returns the recorded history: one row per month and segment.
     """
     zcols = [f"z_{f}" for f in features]
-    rows = zrows.select("month", *zcols).persist()
+    staged = run_path(spark, "segment_tracking", "input")
+    # Sorting within tasks lets each task write its months one file at a time.
+    (zrows.select("month", *zcols).sortWithinPartitions("month")
+     .write.partitionBy("month").parquet(staged))
+    rows = spark.read.parquet(staged)
     months = [r["month"] for r in rows.select("month").distinct().orderBy("month").collect()]
     done, centers = _load_state(spark, state_path)
     if centers is None:
@@ -67,6 +75,5 @@ def track_segments(spark: SparkSession, zrows: DataFrame, start_centers: dict[in
             out.append((s, n, 100.0 * n / total if total else 0.0, [float(v) for v in c]))
         version = spark.createDataFrame(out, STATE_SCHEMA)
         version.coalesce(1).write.mode("overwrite").parquet(f"{state_path.rstrip('/')}/month={month.isoformat()}")
-    rows.unpersist()
     history = spark.read.parquet(state_path)
     return history.select(F.to_date("month").alias("month"), "segment", "n", "share_pct", "center")
