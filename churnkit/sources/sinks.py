@@ -30,5 +30,10 @@ def write_and_reload(df: DataFrame, path: str, partition_by=None, fmt: str = "pa
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Save a (small) result table, e.g. a campaign or comparison report."""
-    return write_and_reload(df.coalesce(1), path, fmt=fmt)
+    """Save a (small) result table, e.g. a campaign or comparison report, as one file.
+
+    ``repartition(1)`` rather than ``coalesce(1)``: the single partition is
+    made by a shuffle of the finished report, so the stages that compute it
+    keep all their tasks instead of collapsing into one.
+    """
+    return write_and_reload(df.repartition(1), path, fmt=fmt)
