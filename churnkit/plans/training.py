@@ -42,7 +42,7 @@ from churnkit.operators.panel import last_sequences, monthly_panel, panel_indica
 from churnkit.operators.sampling import apply_standardizer, fit_standardizer, smote, stratified_split
 from churnkit.operators.sequence_model import fit_sequence_model as train_lstm, normalize_sequences, score_sequences
 from churnkit.plans.inputs import current
-from churnkit.session import output_path
+from churnkit.session import cut_lineage, output_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload
 
@@ -62,7 +62,8 @@ def prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
     rows = feats.join(split.select("customer_id", "split"), "customer_id")
     stats = fit_standardizer(rows, list(MODEL_FEATURES), fit_on=F.col("split") == "train")
     z = apply_standardizer(rows, stats, list(MODEL_FEATURES), keep=["customer_id", "split", "exited"])
-    return z, stats
+    # Oversampling, neighbour search and fitting read z many times over; start them from written rows.
+    return cut_lineage(z), stats
 
 
 def stored_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import os
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -108,3 +108,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-reused path under the shared folder for one run."""
     return output_path(spark, "runs", uuid.uuid4().hex, *parts)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+
+    For a table that many later stages read: they start from the written
+    files instead of recomputing its whole lineage, and a lost executor
+    recomputes nothing before it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
