@@ -34,3 +34,16 @@ def test_report_round_trip(spark):
     df = spark.range(5).select(F.col("id").alias("segment"), (F.col("id") * 1.5).alias("gain"))
     back = write_report(df, run_path(spark, "report_test"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_current_customers_scan_reads_only_used_columns(spark, capsys):
+    from churnkit.operators.customers import current_customers
+    from churnkit.sources import tables
+    from conftest import tables_dir
+
+    current = current_customers(tables.bank_customers(spark, tables_dir("sf0.001")))
+    current.select("customer_id", "estimated_salary").explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<customer_id:bigint,estimated_salary:double,updated_at:timestamp>" in plan
+    # The newest row per customer is kept on each task before the shuffle.
+    assert "WindowGroupLimit" in plan and "Partial" in plan

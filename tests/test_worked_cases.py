@@ -204,6 +204,30 @@ def test_expected_profit(spark):
     assert got == [0.0, 597.5, 959.0]
 
 
+def test_profit_curve_matches_per_threshold_sums(spark):
+    # Scores on a threshold, just below one, null, 1.0, a second model, and a customer without a value row.
+    data = [(0, "m", 1, 0.15), (1, "m", 1, 0.15 - 1e-12), (2, "m", 1, None), (3, "m", 1, 0.95), (4, "m", 1, 1.0),
+            (5, "m", 2, 0.9), (6, "m2", 1, 0.3)]
+    scores = spark.createDataFrame([(i, m, "r", c, s) for i, m, c, s in data],
+                                   "score_id long, model_name string, run_date string, customer_id long, score double")
+    values = spark.createDataFrame([(1, 1000.0)], "customer_id long, value double")
+    got = {(r["model_name"], r["threshold"]): r for r in profit.profit_curve(scores, values).collect()}
+    assert len(got) == 2 * len(profit.CURVE_THRESHOLDS)
+    for model in ("m", "m2"):
+        kept = [s for _, m, c, s in data if m == model and c == 1 and s is not None]
+        expected = {}
+        for t in profit.CURVE_THRESHOLDS:
+            hit = [s for s in kept if s >= t]
+            expected[t] = sum(s * 1000.0 * 0.2 - (1 - s) * 5.0 for s in hit)
+            r = got[(model, t)]
+            assert (r["scored"], r["targeted"]) == (len(kept), len(hit))
+            assert math.isclose(r["expected_profit"], expected[t], rel_tol=1e-12, abs_tol=1e-9)
+        top = max(round(v, 2) for v in expected.values())
+        best = min(t for t, v in expected.items() if round(v, 2) == top)
+        assert [t for t in profit.CURVE_THRESHOLDS if got[(model, t)]["best"]] == [best]
+    assert got[("m", 0.15)]["targeted"] == 3 and got[("m", 0.2)]["targeted"] == 2
+
+
 def test_geography_flags_ignore_case_and_space(spark):
     df = spark.createDataFrame([(" france ",), ("SPAIN",), (None,), ("Italy",)], "geography string")
     got = rows(df.select(*customers.geography_flags(F.col("geography"))), "geo_france", "geo_germany", "geo_spain")
