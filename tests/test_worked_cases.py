@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit.functions.parsing import day_first_date
-from churnkit.operators import clustering, customers, describe, drift, evaluation, market, panel, profit, sampling, segments
+from churnkit.operators import (
+    churn_rates, clustering, customers, describe, drift, evaluation, market, panel, profit, sampling, segments,
+)
 
 
 def rows(df, *cols):
@@ -228,6 +230,23 @@ def test_profit_curve_matches_per_threshold_sums(spark):
     assert got[("m", 0.15)]["targeted"] == 3 and got[("m", 0.2)]["targeted"] == 2
 
 
+def test_monthly_churn_rate_by_segment(spark):
+    # id 3 churned without movements (ignored); id 4 has no valid label (ignored).
+    people = spark.createDataFrame([
+        (1, 0, 0, dt.date(2023, 10, 15)), (2, 1, 1, dt.date(2023, 9, 1)),
+        (3, 1, 1, dt.date(2023, 1, 1)), (4, 0, None, dt.date(2023, 9, 1)),
+    ], "customer_id long, segment int, exited int, opened_on date")
+    moves = spark.createDataFrame([(2, dt.datetime(2023, 11, 20, 12)), (2, dt.datetime(2023, 10, 2, 8))],
+                                  "customer_id long, booked_at timestamp")
+    out = churn_rates.monthly_churn_rate(people, moves, start="2023-09-01", end="2023-12-01", by=["segment"])
+    got = sorted(rows(out, "segment", "month", "at_risk", "leavers", "churn_rate"))
+    m = [dt.date(2023, k, 1) for k in (9, 10, 11, 12)]
+    assert got == [
+        (0, m[0], 0, 0, None), (0, m[1], 1, 0, 0.0), (0, m[2], 1, 0, 0.0), (0, m[3], 1, 0, 0.0),
+        (1, m[0], 1, 0, 0.0), (1, m[1], 1, 0, 0.0), (1, m[2], 1, 1, 1.0), (1, m[3], 0, 0, None),
+    ]
+
+
 def test_geography_flags_ignore_case_and_space(spark):
     df = spark.createDataFrame([(" france ",), ("SPAIN",), (None,), ("Italy",)], "geography string")
     got = rows(df.select(*customers.geography_flags(F.col("geography"))), "geo_france", "geo_germany", "geo_spain")
