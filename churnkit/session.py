@@ -14,6 +14,7 @@ set one explicitly.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -55,23 +56,14 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``churnkit`` importable by the executors' Python workers (like ``--py-files``).
 
-    The package is zipped once per Spark application into the shared folder
-    and added with ``addPyFile``; a cluster that installs the package on its
-    executors needs none of this, and a second call is a no-op.
+    The package is zipped once per Spark application; Spark itself hands the
+    file to the executors, wherever they run. A second call does nothing.
     """
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    base = shared_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        # A remote shared folder: the package is expected to be installed on the executors.
-        _SHIPPED.add(key)
+    if sc.applicationId in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(base.replace("file:", ""), "churnkit", "code", key)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "churnkit.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="churnkit-code-"), "churnkit.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for root, _, files in os.walk(package):
             for name in files:
@@ -79,7 +71,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    _SHIPPED.add(sc.applicationId)
 
 
 def prepare(spark: SparkSession) -> None:
