@@ -7,10 +7,12 @@ compared (its prefix), the more shingles a partner must share with it before
 the two sets are compared in full. Texts whose rare shingles are still common
 elsewhere take longer prefixes and so avoid many comparisons.
 
-Texts with the same set are one member from the start. Members of a class
-need not all be compared with each other: each is first compared with the
-most central member that it shares its prefix with. Only pairs that are not
-connected by then are compared one by one, so no link is lost.
+Texts with the same set are one member from the start. Large groups of
+near copies would still give a pair for every two members. So each set first
+joins the neighbourhood of the most central set that it shares its prefix
+with. Inside a neighbourhood, blocks of sets are compared at once and only
+the links that connect them are returned. Pairs from different neighbourhoods
+are compared one by one, so no link is lost.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ PARTS = 16
 MOST_SHARED = 12
 #: What comparing two sets costs, in shared prefix shingles read.
 COMPARISON = 50
+#: Sets compared in one task hold about twice so many shingles.
+BLOCK_SHINGLES = 250_000
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -157,6 +162,53 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _tied(percent: int):
+    """Ties the sets of one pair of blocks: of all links, only as many as connect what is connected."""
+
+    def run(group: pa.Table) -> pa.Table:
+        keys, sizes = group["key"].to_numpy(), pa.compute.list_value_length(group["shingles"]).to_numpy()
+        values = np.concatenate([c.flatten().to_numpy() for c in group["shingles"].chunks])
+        _, column, held_by = np.unique(values, return_inverse=True, return_counts=True)
+        common = held_by[column] > 1
+        _, column = np.unique(column[common], return_inverse=True)
+        row = np.repeat(np.arange(len(keys)), sizes)[common]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        both = np.zeros((len(keys), len(keys)), np.float32)
+        last = int(column[-1]) + 1 if len(column) else 0
+        for first in range(0, last, 2048):
+            a, b = np.searchsorted(column, [first, first + 2048])
+            held = np.zeros((len(keys), 2048), np.float32)
+            held[row[a:b], column[a:b] - first] = 1
+            both += held @ held.T
+        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        waiting, ties = np.ones(len(keys), bool), []
+        for start in range(len(keys)):
+            if waiting[start]:
+                reached = np.array([start])
+                while len(reached):
+                    waiting[reached] = False
+                    ties += [(keys[start], k) for k in keys[reached] if k != keys[start]]
+                    reached = np.flatnonzero(linked[reached].any(0) & waiting)
+        return pa.table({"a": pa.array([a for a, _ in ties], pa.int64()), "b": pa.array([b for _, b in ties], pa.int64())})
+
+    return run
+
+
+def links_within(sets: DataFrame, areas: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each area (key, area).
+
+    A large area is dealt into blocks of a bounded volume; each task
+    compares two blocks as a matrix product and returns few links.
+    """
+    members = sets.join(areas, "key")
+    blocks = members.groupBy("area").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
+    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
+    dealt = members.join(blocks, "area").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("area", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "shingles")
+    return dealt.groupBy("area", "i", "j").applyInArrow(_tied(percent), "a long, b long")
+
+
 def _similar_size(percent: int):
     return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
 
@@ -169,36 +221,40 @@ def set_links(rows: DataFrame, wanted: DataFrame, frequencies, width: int, perce
     schema = "shingle long, key long, n long, shared long"
     postings = rows.mapInArrow(_prefixes(width, percent, frequencies), schema)
     same = Window.partitionBy("shingle")
-    listed = postings.withColumns({"low": F.min("key").over(same), "high": F.max("key").over(same), "members": F.count(F.lit(1)).over(same)})
+    listed = postings.withColumns(
+        {"low": F.min("key").over(same), "high": F.max("key").over(same), "members": F.count(F.lit(1)).over(same), "fewest": F.min("shared").over(same)}
+    )
     postings = cut_lineage(listed.filter("low <> high").drop("low", "high").distinct())
 
-    nodes = postings.select("key").distinct().join(wanted, "key")
-    ids = nodes.select(F.col("id").alias("wanted")).distinct()
+    # Sets that hold too few common shingles to be similar to any other need not be looked at again.
+    able = postings.groupBy("key", "shared").agg(F.min("fewest").alias("fewest"), F.count(F.lit(1)).alias("common"))
+    able = cut_lineage(able.filter(F.col("common") >= F.least("shared", "fewest")).select("key"))
+    postings = postings.join(able, "key", "left_semi")
+    ids = able.join(wanted, "key").select(F.col("id").alias("wanted")).distinct()
     texts = rows.join(ids, F.col("id").eqNullSafe(F.col("wanted"))).select("id", "text")
-    sets = texts.mapInArrow(_sets(width), "key long, shingles array<long>")
-    sets = cut_lineage(sets.join(nodes.select("key"), "key", "left_semi").dropDuplicates(["key"]))
+    sets = cut_lineage(texts.mapInArrow(_sets(width), "key long, shingles array<long>"))
 
-    # The most central set of each list: the one whose prefix most others share.
-    central = postings.groupBy("key").agg((F.sum("members") / F.count(F.lit(1))).alias("weight"))
+    # Neighbourhoods: each set follows the most central one that it shares most of its prefix with.
+    central = postings.groupBy("key").agg(F.sum("members").alias("weight"))
     lists = postings.join(central, "key")
     leaders = lists.groupBy("shingle").agg(F.max(F.struct("weight", "key", "n", "shared")).alias("top"))
     led = lists.join(leaders, "shingle").filter("key <> top.key")
     led = led.groupBy(F.col("key").alias("a"), F.col("top.key").alias("b"), F.col("n").alias("n_a"), F.col("top.n").alias("n_b"), F.least("shared", "top.shared").alias("least")).agg(F.count(F.lit(1)).alias("both"))
     led = led.filter((F.col("both") >= F.col("least")) & _similar_size(percent))
-    first = led.groupBy("a").agg(F.max(F.struct("both", "b")).alias("top")).select("a", F.col("top.b").alias("b"))
-    links = cut_lineage(_links(first, sets, percent))
-    classes = connected_components(links)
-
-    # Whatever is not connected yet, pair by pair.
-    named = postings.join(classes.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    open_lists = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("shingle")
-    named = cut_lineage(named.join(open_lists, "shingle", "left_semi"))
-    x = named.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "n", "shared", "component")))
-    y = named.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("key", "n", "shared", "component")))
-    pairs = x.join(y, "shingle").filter((F.col("key_a") < F.col("key_b")) & (F.col("component_a") != F.col("component_b")) & _similar_size(percent))
+    followed = led.groupBy("a").agg(F.max(F.struct("both", "b")).alias("top")).select("a", F.col("top.b").alias("b"))
+    areas = cut_lineage(connected_components(followed).select(F.col("node").alias("key"), F.col("component").alias("area")))
+    near = links_within(sets, areas, percent)
+
+    # Pairs from different neighbourhoods, one by one.
+    named = postings.join(areas, "key", "left").withColumn("area", F.coalesce("area", "key"))
+    mixed = named.groupBy("shingle").agg(F.min("area").alias("low"), F.max("area").alias("high")).filter("low <> high").select("shingle")
+    named = cut_lineage(named.join(mixed, "shingle", "left_semi"))
+    x = named.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "n", "shared", "area")))
+    y = named.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("key", "n", "shared", "area")))
+    pairs = x.join(y, "shingle").filter((F.col("key_a") < F.col("key_b")) & (F.col("area_a") != F.col("area_b")) & _similar_size(percent))
     pairs = pairs.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), F.least("shared_a", "shared_b").alias("least")).agg(F.count(F.lit(1)).alias("both"))
-    more = _links(pairs.filter("both >= least").select("a", "b"), sets, percent)
-    return connected_components(links.union(more))
+    far = _links(pairs.filter("both >= least").select("a", "b"), sets, percent)
+    return connected_components(near.union(far))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
