@@ -29,7 +29,7 @@ from churnkit.session import cut_lineage
 GROUPS = 128
 #: Pieces longer than this share of a sequence are grouped and rounded.
 LARGE = 1 / 3
-CACHE_WORDS = 400_000
+CACHE_WORDS = 600_000
 _tokenizers: dict = {}
 
 
@@ -38,29 +38,37 @@ class WordTokenizer:
 
     Byte-level BPE never joins what stands before a space with the word
     after it, so a text can be cut there, and a word's ids do not depend on
-    its neighbours. Texts with a space before other white space are given
-    to the tokenizer whole.
+    its neighbours. Texts with a space before other white space, or at their
+    end, are given to the tokenizer whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.words = Tokenizer.from_file(path), {}
+        self.tokenizer, self.words, self.older = Tokenizer.from_file(path), {}, {}
+
+    def plain(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [text.split(" ") for text in texts]
-        for k, parts in enumerate(split):
-            parts[1:] = [" " + x for x in parts[1:]]
-            if any(len(x) == 1 or x[1].isspace() for x in parts[1:]):
-                split[k] = [texts[k]]
-        if len(self.words) > CACHE_WORDS:
-            self.words.clear()
-        new = list({x for parts in split for x in parts if x not in self.words})
-        for at in range(0, len(new), 10_000):
-            found = self.tokenizer.encode_batch(new[at : at + 10_000], add_special_tokens=False)
-            self.words.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(new[at : at + 10_000], found))
-        return [b"".join(map(self.words.__getitem__, parts)) for parts in split]
+        starts, rest = [], []
+        for text in texts:
+            start, *words = text.split(" ")
+            starts.append(start)
+            rest.append(words)
+        if len(self.words) > CACHE_WORDS:  # words that come again in time are carried over
+            self.words, self.older = {}, self.words
+        missing = set().union(*rest).difference(self.words)
+        known = missing.intersection(self.older)
+        self.words.update((x, self.older[x]) for x in known)
+        unsafe = {x for x in missing if not x or x[0].isspace()}
+        new = list(missing - known - unsafe)
+        self.words.update(zip(new, self.plain([" " + x for x in new])))
+        whole = [k for k, words in enumerate(rest) if unsafe and not unsafe.isdisjoint(words)]
+        for k in whole:
+            starts[k], rest[k] = texts[k], []
+        return [start + b"".join(map(self.words.__getitem__, words)) for start, words in zip(self.plain(starts), rest)]
 
 
 def tokenizer(path: str) -> WordTokenizer:
