@@ -29,7 +29,7 @@ from churnkit.session import cut_lineage
 GROUPS = 128
 #: Pieces longer than this share of a sequence are grouped and rounded.
 LARGE = 1 / 3
-CACHE_WORDS = 600_000
+CACHE_WORDS = 350_000
 _tokenizers: dict = {}
 
 

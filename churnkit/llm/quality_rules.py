@@ -20,7 +20,7 @@ from churnkit.llm.labelled import Adam, calibration, label_sample, sigmoid
 from churnkit.llm.texts import BYTES, SPACED, Texts, in_blocks, windows
 
 FEATURES = 1 << 18
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 4000
 ROUNDS = 150
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -110,20 +110,21 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     labels = np.array([r[1] for r in rows], float)
     index = [np.frombuffer(r[2], np.int32) for r in rows]
     shares = [np.frombuffer(r[3], np.float32) for r in rows]
-    weights, slope, offset = np.zeros(FEATURES), 0.0, float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    weights, slope, offset = np.zeros(FEATURES, np.float32), 0.0, float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     if 0 < labels.sum() < len(labels) and len(labels) >= 10:
         sizes = np.array([len(x) for x in index])
-        row, feature, share = np.repeat(np.arange(len(rows)), sizes), np.concatenate(index), np.concatenate(shares)
+        row, feature, share = np.repeat(np.arange(len(rows), dtype=np.int32), sizes), np.concatenate(index), np.concatenate(shares)
         fits = np.arange(len(rows)) % 5 > 0
         seen = fits[row]
+        del index, shares
         importance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) * fits
         steps, bias, own = Adam(FEATURES + 1, 0.3), 0.0, (row[seen], feature[seen], share[seen])
         for _ in range(ROUNDS):
             score = np.bincount(own[0], own[2] * weights[own[1]], len(rows)) + bias
-            error = importance * (sigmoid(score) - labels) / fits.sum()
+            error = (importance * (sigmoid(score) - labels) / fits.sum()).astype(np.float32)
             slopes = np.bincount(own[1], own[2] * error[own[0]], FEATURES) + 1e-6 * weights
             move = steps.move(np.append(slopes, error.sum()))
-            weights, bias = weights + move[:-1], bias + move[-1]
+            weights, bias = (weights + move[:-1]).astype(np.float32), bias + move[-1]
         score = np.bincount(row, share * weights[feature], len(rows)) + bias
         slope, offset = calibration(score[~fits], labels[~fits])
         offset += slope * bias
