@@ -89,7 +89,7 @@ def volatility_churn_index(monthly: DataFrame, base_rate: DataFrame, col: str =
     """
     stats = monthly.agg(F.avg(col).alias("_m"), F.stddev_samp(col).alias("_sd"))
     rows = monthly.select("month", F.col(col).alias("volatility")).crossJoin(F.broadcast(stats.crossJoin(base_rate)))
-    z = (F.col("volatility") - F.col("_m")) / F.col("_sd")
+    z = F.try_divide(F.col("volatility") - F.col("_m"), F.col("_sd"))
     idx = F.when(F.col("volatility").isNotNull(), F.least(F.greatest(F.col("base") + F.lit(shift) * z, F.lit(lo)), F.lit(hi)))
     series = rows.select("month", "volatility", z.alias("z"), idx.alias("index"))
     fit = least_squares(series, "volatility", "index").drop("n")

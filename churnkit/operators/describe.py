@@ -112,5 +112,6 @@ def least_squares(df: DataFrame, x: str, y: str, by=()) -> DataFrame:
     r = F.signum(F.col("slope")) * F.sqrt(F.col("r2"))
     dof = F.col("n") - 2
     t = F.when(F.col("r2") < 1, r * F.sqrt(dof / (F.lit(1.0) - F.col("r2"))))
-    p = F.when((F.col("r2") >= 1) & (dof > 0), F.lit(0.0)).otherwise(t_two_sided_p(t, dof.cast("double")))
+    # A constant y lies on its line too, but says nothing about the slope: its p-value is null.
+    p = F.when((F.col("r2") >= 1) & (F.col("slope") != 0) & (dof > 0), F.lit(0.0)).otherwise(t_two_sided_p(t, dof.cast("double")))
     return fit.select(*by, "n", "slope", "intercept", "r2", p.alias("p_value"))

@@ -140,9 +140,9 @@ def _placements(long: DataFrame, group_cols) -> DataFrame:
     counts = score_counts(long, group_cols)
     full = _counts_with_totals(counts, group_cols)
     # A positive's placement: share of negatives below plus half those tied.
-    v = (F.col("cum_neg") - F.col("neg") + F.lit(0.5) * F.col("neg")) / F.col("N")
+    v = F.try_divide(F.col("cum_neg") - F.col("neg") + F.lit(0.5) * F.col("neg"), F.col("N"))
     # A negative's placement: share of positives above plus half those tied.
-    w = (F.col("P") - F.col("cum_pos") + F.lit(0.5) * F.col("pos")) / F.col("P")
+    w = F.try_divide(F.col("P") - F.col("cum_pos") + F.lit(0.5) * F.col("pos"), F.col("P"))
     return full.select(*group_cols, "score", v.alias("v_pos"), w.alias("w_neg"))
 
 

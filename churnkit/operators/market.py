@@ -125,13 +125,13 @@ def regimes_table(spark) -> DataFrame:
 
 
 def regime_stats(monthly: DataFrame, date_col: str = "obs_date", series=SERIES) -> DataFrame:
-    """n, mean, sample std, min and max per regime and series, to three places."""
+    """n, mean, sample std, min and max per regime and series, to three places; n is 0 where there are no values."""
     regimes = F.broadcast(regimes_table(monthly.sparkSession))
-    tagged = monthly.join(regimes, F.col(date_col).between(F.col("start"), F.col("end")))
+    tagged = regimes.join(monthly, F.col(date_col).between(F.col("start"), F.col("end")), "left")
     stack = ", ".join(f"'{s}', `{s}`" for s in series)
-    long = tagged.selectExpr("regime", f"stack({len(series)}, {stack}) AS (series, value)").where(F.col("value").isNotNull())
+    long = tagged.selectExpr("regime", f"stack({len(series)}, {stack}) AS (series, value)")
     return long.groupBy("regime", "series").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("value").alias("n"),
         F.round(F.avg("value"), 3).alias("mean"),
         F.round(F.stddev_samp("value"), 3).alias("std"),
         F.round(F.min("value"), 3).alias("min"),

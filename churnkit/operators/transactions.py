@@ -64,7 +64,8 @@ def transaction_quality_report(txns: DataFrame, customers: DataFrame, late_hours
 
 def monthly_spend_by_category(txns: DataFrame) -> DataFrame:
     """Card spend per customer, month and merchant category (refunds reduce spend)."""
-    card = distinct_movements(txns).where((F.col("kind") == "card") & F.col("amount").isNotNull())
+    # Copies of a movement are identical, so what is not wanted can go before they are matched.
+    card = distinct_movements(txns.where((F.col("kind") == "card") & F.col("amount").isNotNull()))
     category = F.coalesce(F.lower(strip_space(F.col("merchant_category"))), F.lit("unknown"))
     return card.groupBy(
         "customer_id", utc_month(F.col("booked_at")).alias("month"), category.alias("category")

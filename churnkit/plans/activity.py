@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import panel as pn
 from churnkit.operators import transactions as tx
 from churnkit.plans.inputs import current
-from churnkit.session import output_path
+from churnkit.session import run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload
 
@@ -38,7 +38,7 @@ def monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_month = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 108)
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(per_month))
     clustered = panel.repartition("month", bucket)
-    return write_and_reload(clustered, output_path(spark, "activity", "panel"), partition_by=["month"]).select(
+    return write_and_reload(clustered, run_path(spark, "activity", "panel"), partition_by=["month"]).select(
         "customer_id", "month", "spend", "frequency", "monthly_income", "balance")
 
 

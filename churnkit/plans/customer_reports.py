@@ -9,7 +9,7 @@ from churnkit.operators import customers as cust
 from churnkit.operators import describe
 from churnkit.operators.sampling import apply_standardizer, fit_standardizer, stratified_split as split_rows
 from churnkit.plans.inputs import features
-from churnkit.session import output_path
+from churnkit.session import run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload, write_table
 
@@ -20,8 +20,8 @@ def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     Current rows whose churn label is not 0 or 1 go to a rejects table.
     """
     clean, rejected = cust.clean_customers(tables.bank_customers(spark, tables_dir))
-    write_table(rejected, output_path(spark, "customers", "rejected"))
-    return write_and_reload(clean, output_path(spark, "customers", "clean"))
+    write_table(rejected, run_path(spark, "customers", "rejected"))
+    return write_and_reload(clean, run_path(spark, "customers", "clean"))
 
 
 def customer_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def customer_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model feature table, written for the training jobs."""
-    return write_and_reload(features(spark, tables_dir), output_path(spark, "customers", "features"))
+    return write_and_reload(features(spark, tables_dir), run_path(spark, "customers", "features"))
 
 
 def upsert_customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def upsert_customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer_id", "surname", "credit_score", "geography", "balance", "is_active_member", "exited", "updated_at"
     )
     merged = cust.latest_rows(raw)
-    return write_and_reload(merged, output_path(spark, "customers", "versions"))
+    return write_and_reload(merged, run_path(spark, "customers", "versions"))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def split_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, validation and test assignment, persisted for later jobs."""
-    return write_and_reload(split_assignment(spark, tables_dir), output_path(spark, "customers", "split"))
+    return write_and_reload(split_assignment(spark, tables_dir), run_path(spark, "customers", "split"))
 
 
 def standardized(spark: SparkSession, tables_dir: str, split: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import churn_rates, market
 from churnkit.operators.customers import MODEL_FEATURES
 from churnkit.plans.inputs import current, features
-from churnkit.session import output_path
+from churnkit.session import run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload, write_table
 
@@ -25,8 +25,8 @@ def monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_market_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed daily feed; rows without a valid date go to a quarantine table with their raw text."""
     daily, quarantine = market.parse_market_quotes(tables.market_quotes(spark, tables_dir))
-    write_table(quarantine, output_path(spark, "market", "quarantine"))
-    return write_and_reload(daily, output_path(spark, "market", "daily"))
+    write_table(quarantine, run_path(spark, "market", "quarantine"))
+    return write_and_reload(daily, run_path(spark, "market", "daily"))
 
 
 def monthly_market_series(spark: SparkSession, tables_dir: str) -> DataFrame:

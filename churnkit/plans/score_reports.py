@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import drift, evaluation, profit
 from churnkit.operators.customers import customer_value as value_of
 from churnkit.plans.inputs import current, labelled
-from churnkit.session import output_path
+from churnkit.session import run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_report
 
@@ -38,7 +38,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC, precision, recall and F1 per model and run, written as the comparison report."""
     report = evaluation.compare_models(labelled(spark, tables_dir), RUN, 0.5)
-    return write_report(report, output_path(spark, "reports", "model_comparison"))
+    return write_report(report, run_path(spark, "reports", "model_comparison"))
 
 
 def delong_test(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def profit_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mixture against boosted campaign profit per run and segment, written as the campaign report."""
     cur = current(spark, tables_dir)
     report = profit.profit_by_segment(tables.score_log(spark, tables_dir), cur, value_of(cur))
-    return write_report(report, output_path(spark, "reports", "campaign_profit"))
+    return write_report(report, run_path(spark, "reports", "campaign_profit"))
 
 
 def campaign_roi_curve(spark: SparkSession, tables_dir: str) -> DataFrame:

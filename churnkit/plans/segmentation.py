@@ -9,7 +9,7 @@ from churnkit.operators import churn_rates
 from churnkit.operators import segments as seg
 from churnkit.operators.sampling import stratified_split
 from churnkit.plans.inputs import current, features
-from churnkit.session import output_path
+from churnkit.session import run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload
 
@@ -23,7 +23,7 @@ def assigned_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest stored centroid of every customer, written as the segment table."""
     out = assigned_frame(spark, tables_dir).select("customer_id", "exited", "segment", "distance_sq")
-    return write_and_reload(out, output_path(spark, "segments", "assignment"))
+    return write_and_reload(out, run_path(spark, "segments", "assignment"))
 
 
 def cluster_inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +217,7 @@ def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inertia, Davies-Bouldin and Calinski-Harabasz for k = 2..8 and the chosen k."""
     from churnkit.operators.clustering import select_k as choose
     train, _ = _training_z(spark, tables_dir)
-    return choose(train.persist(), n_init=3)
+    return choose(train.persist(), n_init=10)
 
 
 def refit_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,9 +238,9 @@ def segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnkit.operators.clustering import centers_table, kmeans_fit as fit, select_k as choose
     train, z = _training_z(spark, tables_dir)
     train = train.persist()
-    scores = choose(train, n_init=3)
+    scores = choose(train, n_init=10)
     k = scores.where("chosen").head()["k"]
     centers, _ = fit(train, k=int(k), n_init=10)
-    write_and_reload(centers_table(spark, centers), output_path(spark, "segments", "fitted_centroids"))
+    write_and_reload(centers_table(spark, centers), run_path(spark, "segments", "fitted_centroids"))
     assigned = seg.assign_segment(z, centers).select("customer_id", "split", "exited", "segment", "distance_sq")
-    return write_and_reload(assigned.withColumn("k", F.lit(int(k))), output_path(spark, "segments", "fitted_assignment"))
+    return write_and_reload(assigned.withColumn("k", F.lit(int(k))), run_path(spark, "segments", "fitted_assignment"))
