@@ -46,10 +46,24 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.words, self.older = Tokenizer.from_file(path), {}, {}
+        self.newline = np.frombuffer(self.plain(["\n"])[0], "<u4")
 
     def plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def after_space(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids behind a space.
+
+        Words without white space go to the tokenizer as one text, one on a
+        line; its ids are cut at the newlines, which never join a word.
+        """
+        alone = [x for x in words if x.split()[0] != x]
+        yield from zip(alone, self.plain([" " + x for x in alone]))
+        lines = [x for x in words if x.split()[0] == x]
+        ids = np.frombuffer(self.plain(["".join(f" {x}\n" for x in lines)])[0], "<u4")
+        ends, data = (4 * np.flatnonzero(ids == self.newline)).tolist(), ids.tobytes()
+        yield from zip(lines, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)), strict=True)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         starts, rest = [], []
@@ -60,11 +74,10 @@ class WordTokenizer:
         if len(self.words) > CACHE_WORDS:  # words that come again in time are carried over
             self.words, self.older = {}, self.words
         missing = set().union(*rest).difference(self.words)
-        known = missing.intersection(self.older)
+        known = {x for x in missing if x in self.older}
         self.words.update((x, self.older[x]) for x in known)
         unsafe = {x for x in missing if not x or x[0].isspace()}
-        new = list(missing - known - unsafe)
-        self.words.update(zip(new, self.plain([" " + x for x in new])))
+        self.words.update(self.after_space(list(missing - known - unsafe)))
         whole = [k for k, words in enumerate(rest) if unsafe and not unsafe.isdisjoint(words)]
         for k in whole:
             starts[k], rest[k] = texts[k], []
