@@ -72,12 +72,15 @@ def geography_flags(geography: Column) -> list[Column]:
     return [F.coalesce((g == F.lit(level.lower())).cast("int"), F.lit(0)).alias(f"geo_{level.lower()}") for level in GEOGRAPHIES]
 
 
-def customer_features(current: DataFrame) -> DataFrame:
-    """Model feature table from current customers: doubles, one-hot geography, complete rows."""
-    complete = F.lit(True)
-    for c in NUMERIC_FEATURES + ("exited",):
+def customer_features(current: DataFrame, labelled: bool = True) -> DataFrame:
+    """Model feature table from current customers: doubles, one-hot geography, complete rows.
+
+    Customers without a valid churn label are left out unless ``labelled`` is false.
+    """
+    complete = valid_label(F.col("exited")) if labelled else F.lit(True)
+    for c in NUMERIC_FEATURES:
         complete = complete & F.col(c).isNotNull()
-    kept = current.where(complete & valid_label(F.col("exited")))
+    kept = current.where(complete)
     return kept.select(
         "customer_id",
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],

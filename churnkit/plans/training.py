@@ -15,8 +15,10 @@
 
 Independent fits run concurrently (Spark schedules jobs from several
 threads), every fit is distributed, and the trained models, statistics
-and routing are saved below the shared folder. Later jobs (scoring,
-explanations, robustness) load them instead of training again.
+and routing are saved below the shared folder, each run in a folder of its
+own. Reports, explanations and robustness use the latest run over the
+tables as they are now, and train if there is none. Scoring uses the latest
+run, however old, on today's customers.
 """
 
 from __future__ import annotations
@@ -39,22 +41,32 @@ from churnkit.operators.drift import perturb_abrupt
 from churnkit.operators.explain import mean_abs_importance, shap_values as tree_shap
 from churnkit.operators.neighbours import knn_join
 from churnkit.operators.panel import last_sequences, monthly_panel, panel_indicators
-from churnkit.operators.sampling import apply_standardizer, fit_standardizer, smote, stratified_split
+from churnkit.operators.sampling import apply_standardizer, fit_standardizer, smote, stratified_split, unstandardize
 from churnkit.operators.sequence_model import fit_sequence_model as train_lstm, normalize_sequences, score_sequences
 from churnkit.plans.inputs import current
-from churnkit.session import cut_lineage, output_path
+from churnkit.session import cut_lineage, output_path, run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload
 
 Z = [f"z_{c}" for c in MODEL_FEATURES]
-SETTINGS = {"boost_rounds": 200, "forest_trees": 200, "forest_depth": 30, "epochs": 25, "seed": 42, "version": 2}
+MODELS = ("logistic", "forest", "boosted", "sequence", "mixture")
+SETTINGS = {"boost_rounds": 200, "forest_trees": 200, "forest_depth": 30, "epochs": 25, "seed": 42, "version": 3}
 
 
-def model_dir(spark: SparkSession, tables_dir: str, settings: dict = SETTINGS) -> str:
+def run_list(spark: SparkSession, tables_dir: str, settings: dict = SETTINGS) -> str:
+    """The table that lists the finished training runs on a folder: path, tables_version, finished_at."""
     key = hashlib.md5(json.dumps([tables_dir, settings], sort_keys=True).encode()).hexdigest()[:16]
     return output_path(spark, "models", key)
 
 
+def tables_version(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever a file of the tables that training reads does; lists files without reading them."""
+    paths = [tables.table_path(tables_dir, name) for name in ("bank_customers", "card_transactions", "segment_centroids")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return "-".join(str(v) for v in files.agg(F.count(F.lit(1)), F.sum(state)).first())
+
+
 def prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(z, stats)``: z-scored feature rows of every split, and the training statistics."""
     feats = customer_features(current(spark, tables_dir))
@@ -66,11 +78,17 @@ def prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
     return cut_lineage(z), stats
 
 
+def segments_of(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
+    """Segment of rows in raw units by the stored centroids, on the scale of all current customers."""
+    centers = seg.centroid_matrix(tables.segment_centroids(spark, tables_dir))
+    cols = list(seg.SEGMENT_FEATURES)
+    stats = fit_standardizer(customer_features(current(spark, tables_dir)), cols)
+    return seg.assign_segment(apply_standardizer(rows, stats, cols, keep=["customer_id"]), centers).select("customer_id", "segment")
+
+
 def stored_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment of every customer by the stored centroids."""
-    centers = seg.centroid_matrix(tables.segment_centroids(spark, tables_dir))
-    feats = customer_features(current(spark, tables_dir))
-    return seg.assign_segment(seg.zscore_features(feats), centers).select("customer_id", "segment")
+    return segments_of(spark, tables_dir, customer_features(current(spark, tables_dir)))
 
 
 def sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,13 +113,8 @@ def _routing_rows(eligibility: DataFrame) -> list:
 
 
 def train_churn_models(spark: SparkSession, tables_dir: str, settings: dict = SETTINGS) -> str:
-    """Train and save every model; returns the model folder. Reuses a finished earlier run."""
-    path = model_dir(spark, tables_dir, settings)
-    try:
-        spark.read.parquet(f"{path}/done")
-        return path
-    except AnalysisException:
-        pass
+    """Train every model on the tables as they are now and save the run in a folder of its own; returns that folder."""
+    path, version = run_path(spark, "models"), tables_version(spark, tables_dir)
     seed = settings["seed"]
     z, stats = prepared(spark, tables_dir)
     z = write_and_reload(z, f"{path}/rows")
@@ -120,6 +133,7 @@ def train_churn_models(spark: SparkSession, tables_dir: str, settings: dict = SE
     seqs = sequences(spark, tables_dir)
     train_seq = inherit_sequences(train, seqs).join(train.select("customer_id", "exited", "segment"), "customer_id")
     train_seq = write_and_reload(train_seq, f"{path}/train_sequences")
+    normed = normalize_sequences(train_seq, F.lit(True))
 
     def tree_job(name):
         if name == "logistic":
@@ -136,9 +150,8 @@ def train_churn_models(spark: SparkSession, tables_dir: str, settings: dict = SE
         return name
 
     def seq_job(name):
-        rows = train_seq if name == "sequence" else train_seq.where(F.col("segment") == int(name.split(":")[1]))
-        normed = normalize_sequences(rows, F.lit(True))
-        w = train_lstm(normed, epochs=settings["epochs"], seed=seed)
+        rows = normed if name == "sequence" else normed.where(F.col("segment") == int(name.split(":")[1]))
+        w = train_lstm(rows, epochs=settings["epochs"], seed=seed)
         spark.createDataFrame([(name, w.tolist())], "name string, weights array<double>").write.mode("overwrite").parquet(
             f"{path}/{name.replace(':', '_')}_lstm")
         return name
@@ -149,16 +162,30 @@ def train_churn_models(spark: SparkSession, tables_dir: str, settings: dict = SE
     jobs += [(seq_job, f"seq_expert:{r['segment']}") for r in routing if r["kind"] == "sequence" and r["own"]]
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(lambda j: j[0](j[1]), jobs))
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/done")
+    done = spark.createDataFrame([(path, version)], "path string, tables_version string").withColumn("finished_at", F.current_timestamp())
+    done.write.mode("append").parquet(run_list(spark, tables_dir, settings))
     return path
 
 
+def latest_run(spark: SparkSession, tables_dir: str, settings: dict = SETTINGS, any_version: bool = False) -> str:
+    """Folder of the latest run over the tables as they are now, or over any earlier state of them; trains if there is none."""
+    try:
+        runs = spark.read.parquet(run_list(spark, tables_dir, settings))
+    except AnalysisException:
+        return train_churn_models(spark, tables_dir, settings)
+    if not any_version:
+        runs = runs.where(F.col("tables_version") == tables_version(spark, tables_dir))
+    last = runs.orderBy(F.desc("finished_at")).first()
+    return last["path"] if last else train_churn_models(spark, tables_dir, settings)
+
+
 class Trained:
     """Loaded artefacts of a training run."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self.rows = spark.read.parquet(f"{path}/rows")
+        self.stats = spark.read.parquet(f"{path}/stats")
         self.train = spark.read.parquet(f"{path}/train")
         self.routing = [r.asDict() for r in spark.read.parquet(f"{path}/routing").collect()]
         self.logistic = LogisticRegressionModel.load(f"{path}/logistic")
@@ -176,22 +203,17 @@ class Trained:
 
     def sequence_scores(self, rows: DataFrame, seqs: DataFrame) -> DataFrame:
         """Routed sequence-expert score of each row (global LSTM when no expert is routed)."""
-        train_rows = self.train_sequences
         route = {int(r["segment"]): r["expert_segment"] for r in self.routing if r["kind"] == "sequence"}
         with_seq = rows.select("customer_id", "split", "exited", "segment").join(seqs, "customer_id")
+        normed = _normalize_like(with_seq, self.train_sequences)
         parts = []
         for expert in set(route.values()) | {None}:
+            members = [s for s, e in route.items() if e == expert]
+            chosen = F.col("segment").isin(members)
             if expert is None:
-                members = [s for s, e in route.items() if e is None]
-                chunk = with_seq.where(F.col("segment").isin(members) | F.col("segment").isNull() |
-                                       ~F.col("segment").isin(list(route) or [-1]))
-                fit_rows, weights = train_rows, self.lstm
-            else:
-                members = [s for s, e in route.items() if e == expert]
-                chunk = with_seq.where(F.col("segment").isin(members))
-                fit_rows, weights = train_rows.where(F.col("segment") == expert), self.seq_experts[int(expert)]
-            normed = _normalize_like(chunk, fit_rows)
-            parts.append(score_sequences(normed, weights, keep=("customer_id", "split", "exited")))
+                chosen = chosen | F.col("segment").isNull() | ~F.col("segment").isin(list(route))
+            weights = self.lstm if expert is None else self.seq_experts[int(expert)]
+            parts.append(score_sequences(normed.where(chosen), weights, keep=("customer_id", "split", "exited")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -214,14 +236,13 @@ class Trained:
 
 
 def _normalize_like(rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
-    tagged = rows.select("customer_id", "split", "exited", "sequence", F.lit(False).alias("_fit")).unionByName(
-        fit_rows.select(F.lit(None).cast("long").alias("customer_id"), F.lit("fit").alias("split"),
-                        F.lit(None).cast("int").alias("exited"), "sequence", F.lit(True).alias("_fit")))
+    """Sequences of ``rows`` z-scored with the statistics of ``fit_rows``; other columns stay."""
+    tagged = rows.withColumn("_fit", F.lit(False)).unionByName(fit_rows.select("sequence", F.lit(True).alias("_fit")), allowMissingColumns=True)
     return normalize_sequences(tagged, F.col("_fit")).where(~F.col("_fit")).drop("_fit")
 
 
 def load(spark: SparkSession, tables_dir: str) -> Trained:
-    return Trained(spark, train_churn_models(spark, tables_dir))
+    return Trained(spark, latest_run(spark, tables_dir))
 
 
 def _evaluated(scores: DataFrame) -> DataFrame:
@@ -236,8 +257,8 @@ def _segmented(t: Trained, spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ queries
 
 def train_churn_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train everything, save the models, and report each model on validation and test."""
-    t = load(spark, tables_dir)
+    """Train everything anew, save the models, and report each model on validation and test."""
+    t = Trained(spark, train_churn_models(spark, tables_dir))
     rows = _segmented(t, spark, tables_dir).where(F.col("split") != "train")
     return _evaluated(t.all_scores(rows, sequences(spark, tables_dir)))
 
@@ -301,36 +322,54 @@ def mixture_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expert_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each tree expert's AUC on its segment's validation rows, or on all of them without local validation."""
+    """AUC of each tree and sequence expert on its segment's validation rows, or on all of them without local validation."""
     t = load(spark, tables_dir)
     rows = _segmented(t, spark, tables_dir).where(F.col("split") == "validation")
-    elig = {r["segment"]: r for r in spark.read.parquet(f"{t.path}/eligibility").collect()}
-    parts = []
-    for s, m in t.experts.items():
-        local = bool(elig.get(s) and elig[s]["local_val_ok"])
-        chunk = rows.where(F.col("segment") == s) if local else rows
-        scored = mdl.score_rows(m, chunk, Z, "tree").withColumn("segment", F.lit(s)).withColumn("local", F.lit(local))
-        parts.append(scored)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    auc = evaluation.roc_auc(out.withColumnRenamed("exited", "label"), ("segment", "local"))
-    return auc.select(F.col("segment").cast("int").alias("segment"), "local", "positives", "negatives", "auc")
+    normed = _normalize_like(rows.join(sequences(spark, tables_dir), "customer_id"), t.train_sequences)
+    local = {r["segment"]: bool(r["local_val_ok"]) for r in spark.read.parquet(f"{t.path}/eligibility").collect()}
+    out = spark.createDataFrame([], "kind string, segment int, local boolean, label int, score double")
+    for kind, experts, source in (("tree", t.experts, rows), ("sequence", t.seq_experts, normed)):
+        for s, model in experts.items():
+            chunk = source.where(F.col("segment") == s) if local.get(s) else source
+            scored = mdl.score_rows(model, chunk, Z, kind) if kind == "tree" else score_sequences(chunk, model, keep=("exited",))
+            out = out.union(scored.select(F.lit(kind), F.lit(s), F.lit(local.get(s, False)), "exited", "score"))
+    return evaluation.roc_auc(out, ("kind", "segment", "local"))
+
+
+def score_current_customers(spark: SparkSession, tables_dir: str, t: Trained) -> DataFrame:
+    """One row per current customer and model: customer_id, segment, model_name and score.
+
+    Features come from the tables as they are now, scaled as in training.
+    Customers with a missing feature have a null segment and null scores.
+    """
+    customers = current(spark, tables_dir)
+    known = customer_features(customers, labelled=False)
+    segs = segments_of(spark, tables_dir, known)
+    rows = apply_standardizer(known, t.stats, list(MODEL_FEATURES), keep=["customer_id", "exited"]).withColumn("split", F.lit("current"))
+    scores = t.all_scores(rows.join(segs, "customer_id"), sequences(spark, tables_dir)).select("customer_id", "model_name", "score")
+    wanted = customers.select("customer_id", F.explode(F.array(*map(F.lit, MODELS))).alias("model_name"))
+    return wanted.join(segs, "customer_id", "left").join(scores, ["customer_id", "model_name"], "left")
+
+
+def append_scores(scores: DataFrame, log: str) -> DataFrame:
+    """Append a run to the score log at ``log``, numbered on from its last score_id; returns the written rows."""
+    spark = scores.sparkSession
+    try:
+        last = spark.read.parquet(log).agg(F.max("score_id")).first()[0] or 0
+    except AnalysisException:
+        last = 0
+    scores.select(
+        (F.monotonically_increasing_id() + F.lit(last + 1)).alias("score_id"), F.current_date().alias("run_date"), "model_name",
+        F.lit("v1.0").alias("model_version"), "customer_id", F.current_timestamp().alias("scored_at"),
+        F.round("score", 3).alias("score"), "segment",
+    ).write.mode("append").parquet(log)
+    return spark.read.parquet(log).where(F.col("score_id") > last)
 
 
 def batch_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every current customer with the saved models and append the run to a score log."""
-    t = load(spark, tables_dir)
-    rows = _segmented(t, spark, tables_dir)
-    scores = t.all_scores(rows, sequences(spark, tables_dir))
-    run = scores.select(
-        F.monotonically_increasing_id().alias("score_id"), F.current_date().alias("run_date"), "model_name",
-        F.lit("v1.0").alias("model_version"), "customer_id", F.current_timestamp().alias("scored_at"),
-        F.round("score", 3).alias("score"), F.lit(None).cast("int").alias("segment"),
-    ).join(rows.select("customer_id", F.col("segment").alias("_seg")), "customer_id", "left").withColumn(
-        "segment", F.col("_seg").cast("int")).drop("_seg")
-    run.write.mode("append").parquet(output_path(spark, "scoring", "score_log"))
-    return run
+    """Score every current customer with the latest saved models and append the run to the folder's score log."""
+    t = Trained(spark, latest_run(spark, tables_dir, any_version=True))
+    return append_scores(score_current_customers(spark, tables_dir, t), f"{run_list(spark, tables_dir)}-scores")
 
 
 def gain_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,9 +413,9 @@ def drift_robustness(spark: SparkSession, tables_dir: str) -> DataFrame:
     segs = stored_segments(spark, tables_dir)
     seqs = sequences(spark, tables_dir)
     stable = held_out_rows(t).join(segs, "customer_id", "left")
-    drifted = perturb_abrupt(held_out_rows(t), Z, "customer_id").drop("seq", "perturbed")
-    # Drifted rows keep their sequences and are reassigned to segments by their features.
-    drifted = drifted.join(segs, "customer_id", "left")
+    drifted = cut_lineage(perturb_abrupt(held_out_rows(t), Z, "customer_id").drop("seq", "perturbed"))
+    # Drifted rows keep their sequences and are assigned to segments anew by their drifted features.
+    drifted = drifted.join(segments_of(spark, tables_dir, unstandardize(drifted, t.stats, MODEL_FEATURES)), "customer_id")
     before = evaluation.roc_auc(t.all_scores(stable, seqs).withColumnRenamed("exited", "label"), ["model_name"])
     after = evaluation.roc_auc(t.all_scores(drifted, seqs).withColumnRenamed("exited", "label"), ["model_name"])
     both = before.select("model_name", F.col("auc").alias("before")).join(after.select("model_name", F.col("auc").alias("after")), "model_name")
