@@ -137,7 +137,8 @@ def _prefixes(width: int, percent: int, frequencies):
             sizes = [len(r[3]) for r in rows]
             columns = [pa.array(np.repeat(np.array([r[k] for r in rows], np.int64), sizes)) for k in range(3)]
             tokens = np.concatenate([r[3] for r in rows]) if rows else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens), *columns], ["shingle", "key", "n", "shared"])
+            places = np.concatenate([np.arange(n) for n in sizes]) if rows else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(tokens), *columns, pa.array(places)], ["shingle", "key", "n", "shared", "place"])
 
     return run
 
@@ -213,12 +214,22 @@ def _similar_size(percent: int):
     return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
 
 
+def _enough_left(percent: int):
+    """Whether two sets that share a prefix shingle can still have enough in common.
+
+    In the common order, they share at most the earlier shingles that are
+    not theirs alone (``before``), and at most what follows (``after``).
+    """
+    most = F.least("before_a", "before_b") + F.least("after_a", "after_b")
+    return (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
+
+
 def set_links(rows: DataFrame, wanted: DataFrame, frequencies, width: int, percent: int) -> DataFrame:
     """(node, component) of the sets that have a similar one.
 
     ``rows`` has id and text; ``wanted`` id and key, one row for each set.
     """
-    schema = "shingle long, key long, n long, shared long"
+    schema = "shingle long, key long, n long, shared long, place long"
     postings = rows.mapInArrow(_prefixes(width, percent, frequencies), schema)
     same = Window.partitionBy("shingle")
     listed = postings.withColumns(
@@ -248,10 +259,11 @@ def set_links(rows: DataFrame, wanted: DataFrame, frequencies, width: int, perce
     # Pairs from different neighbourhoods, one by one.
     named = postings.join(areas, "key", "left").withColumn("area", F.coalesce("area", "key"))
     mixed = named.groupBy("shingle").agg(F.min("area").alias("low"), F.max("area").alias("high")).filter("low <> high").select("shingle")
+    before = F.row_number().over(Window.partitionBy("key").orderBy("place")) - 1
+    named = named.withColumns({"before": before, "after": F.col("n") - F.col("place")})
     named = cut_lineage(named.join(mixed, "shingle", "left_semi"))
-    x = named.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "n", "shared", "area")))
-    y = named.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("key", "n", "shared", "area")))
-    pairs = x.join(y, "shingle").filter((F.col("key_a") < F.col("key_b")) & (F.col("area_a") != F.col("area_b")) & _similar_size(percent))
+    x, y = (named.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "shared", "area", "before", "after"))) for side in "ab")
+    pairs = x.join(y, "shingle").filter((F.col("key_a") < F.col("key_b")) & (F.col("area_a") != F.col("area_b")) & _similar_size(percent) & _enough_left(percent))
     pairs = pairs.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), F.least("shared_a", "shared_b").alias("least")).agg(F.count(F.lit(1)).alias("both"))
     far = _links(pairs.filter("both >= least").select("a", "b"), sets, percent)
     return connected_components(near.union(far))
