@@ -1,12 +1,17 @@
-"""Removes passages that other documents already hold, in chunks of lines.
-
-A text is cut into units: its lines, and the sentences of a line. A rolling
-hash over the hashes of two neighbouring units chooses where a chunk starts:
-at its local maxima. That depends on nearby units only, so a passage is cut
-the same way wherever it stands and whatever stands before it. Long lines
-start and end a chunk as well. Chunks that occur more than once anywhere in
-the table stay where they occur first, by document id, and go elsewhere.
-Spark groups them by their bytes, not only by their hashes.
+"""Removes passages that other documents already hold, wherever they stand in a line.
+
+A text is cut into chunks: every line and every sentence starts one, and
+inside longer ones so does the word with the smallest hash of any SPREAD
+neighbours. Where a passage is cut depends on its own words alone, except
+within SPREAD words of its edges. So it is cut the same way whatever stands
+before or after it.
+
+Neighbouring chunks form spans, each just long enough to go. Spans that occur
+more than once anywhere in the table stay where they occur first, by document
+id, and go elsewhere. So at least 27 words go of any repeated passage of over
+50 words, and all but up to SPREAD words at each edge of longer ones; edges
+where a line or a sentence starts or ends go too. Spark groups spans by 80
+bits of two hashes.
 """
 
 from __future__ import annotations
@@ -19,96 +24,151 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from churnkit.llm.texts import Texts, in_blocks, mix, powers
+from churnkit.llm.texts import Texts, in_blocks, mix
+from churnkit.session import cut_lineage
 
-#: A chunk can go if it has so many words and either several units or a long line's words.
+#: A span can go if it has LONG words, or MIN_WORDS in several whole lines or sentences.
 MIN_WORDS = 8
-LONG_LINE = 16
+LONG = 16
+#: No chunk has more words.
+SPREAD = 12
+#: Hashes of repeated spans are marked in at most 2**MOST_MARKS bits, in so many parts.
+MOST_MARKS = 28
+PARTS = 16
 
 _SENTENCE = np.isin(np.arange(256), [*b".!?"])
+_LOW = np.uint64(0xFFFFFFFF)
+#: Bytes in another order, for a second hash.
+_OTHER = np.random.default_rng(20240301).permutation(256).astype(np.uint8)
 
 
-def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of every text: start byte, end without trailing space, words, whether it may go, each text's first chunk."""
+def _smallest(hashes: np.ndarray) -> np.ndarray:
+    """The places with the smallest hash of any SPREAD neighbours; of equal ones the last."""
+    least = (hashes & ~_LOW) | (_LOW - np.arange(len(hashes), dtype=np.uint64))
+    width = 1
+    while width < SPREAD:
+        step = min(width, SPREAD - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return (_LOW - (least & _LOW)).astype(np.int64)
+
+
+def _shortest(places: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """For every cut the first later one at which a span can end, or their number."""
+    ends = np.searchsorted(places, places + LONG)
+    units = np.flatnonzero(whole)
+    several = np.maximum(np.searchsorted(places[units], places[units] + MIN_WORDS), np.arange(len(units)) + 2)
+    ends[units] = np.minimum(ends[units], np.append(units, len(places))[np.minimum(several, len(units))])
+    return ends
+
+
+def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where texts are cut, and the spans between cuts that may go.
+
+    Returns the cuts' words and start bytes, each text's first cut, the first
+    and last cut of every span, and each text's first span. A text with words
+    is also cut where it ends.
+    """
     words, word_ends, first_word = texts.words()
-    if not len(words):
-        none = np.zeros(0, np.int64)
-        return none, none, none, none.astype(bool), np.zeros(len(texts) + 1, np.int64)
     breaks = np.concatenate([[0], np.cumsum(texts.data == 0x0A)])
     line = breaks[words]
-    new_text = np.zeros(len(words), bool)
-    new_text[first_word[:-1][np.diff(first_word) > 0]] = True
-    new_line = new_text.copy()
-    new_line[1:] |= line[1:] != line[:-1]
-    new_unit = new_line.copy()
-    new_unit[1:] |= _SENTENCE[texts.data[word_ends[:-1] - 1]]
-
-    line_starts = np.flatnonzero(new_line)
-    line_words = np.diff(np.append(line_starts, len(words)))
-    long = line_words >= LONG_LINE
-    edge = long.copy()
-    edge[1:] |= long[:-1]
-    fixed = new_text.copy()
-    fixed[line_starts[edge]] = True
-
-    units = np.flatnonzero(new_unit)
-    fixed = fixed[units]
-    ends = word_ends[np.append(units[1:], len(words)) - 1]
-    hashes = texts.hasher()(words[units], ends)
-    following = np.append(hashes[1:], np.uint64(0))
-    following[np.append(new_text[units][1:], True)] = 0
-    a, b = powers(0x9E3779B97F4A7C15, 3)[1:]
-    rolling = mix(hashes * a + following * b)
-    peak = np.ones(len(units), bool)
-    peak[1:] &= rolling[1:] > rolling[:-1]
-    peak[:-1] &= rolling[:-1] > rolling[1:]
-    peak[1:] &= ~fixed[:-1]
-    peak[:-1] &= ~fixed[1:]
-    peak[-1] = False
-    begins = np.flatnonzero(fixed | peak)
-
-    n_units = np.diff(np.append(begins, len(units)))
-    first = units[begins]
-    n_words = np.diff(np.append(first, len(words)))
-    removable = (n_words >= MIN_WORDS) & ((n_units > 1) | (n_words >= LONG_LINE))
-    return words[first], ends[np.append(begins[1:], len(units)) - 1], n_words, removable, np.searchsorted(first, first_word)
-
-
-def _list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = 0
-        for texts in in_blocks(batch["__text"]):
-            starts, ends, _, removable, first = chunks(texts)
-            at_chunk = np.flatnonzero(removable)
-            doc = np.searchsorted(first, at_chunk, "right") - 1
-            data = texts.data.tobytes()
-            spans = pa.array([data[a:b] for a, b in zip(starts[at_chunk].tolist(), ends[at_chunk].tolist())], pa.binary())
-            hashes = texts.hasher()(starts[at_chunk], ends[at_chunk])
-            # Further occurrences in the same text: the first one is the one that may stay.
-            _, earliest = np.unique(hashes ^ mix(doc.astype(np.uint64)), return_index=True)
-            again = np.ones(len(doc), bool)
-            again[earliest] = False
-            rows = pa.array(doc + at)
-            yield pa.RecordBatch.from_arrays(
-                [batch["__row"].take(rows), batch["__sum"].take(rows), pa.array((at_chunk - first[doc]).astype(np.int32)), pa.array(again), pa.array(hashes.view(np.int64)), spans],
-                ["__row", "__sum", "chunk", "again", "hash", "bytes"],
-            )
-            at += len(texts)
-
-
-def repeated_chunks(rows: DataFrame) -> DataFrame:
-    """Per row key (__row, __sum) the sorted numbers of the chunks that go; ``rows`` also has __text."""
-    found = rows.mapInArrow(_list_chunks, "__row long, __sum long, chunk int, again boolean, hash long, bytes binary")
-    found = found.withColumn("other", F.xxhash64("bytes"))
+    filled = np.flatnonzero(np.diff(first_word))
+    new_unit = np.zeros(len(words), bool)
+    new_unit[1:] = (line[1:] != line[:-1]) | _SENTENCE[texts.data[word_ends[:-1] - 1]]
+    new_unit[first_word[filled]] = True
+    hashes = texts.hasher()(words, word_ends)
+    hashes[new_unit] = 0
+    new_chunk = new_unit.copy()
+    if len(words) >= SPREAD:
+        new_chunk[_smallest(hashes)] = True
+
+    starts = np.flatnonzero(new_chunk)
+    text = np.concatenate([np.searchsorted(first_word, starts, "right") - 1, filled])
+    cuts = np.concatenate([starts, first_word[filled + 1]])
+    # Texts lie far apart, so that no span reaches into the next one unnoticed.
+    places = cuts + (text << 32)
+    order = np.argsort(places, kind="stable")
+    text, cuts, places = text[order], cuts[order], places[order]
+    whole = np.concatenate([new_unit[starts], np.ones(len(filled), bool)])[order]
+
+    n = len(cuts)
+    each = np.arange(n)
+    first = np.concatenate([each, n - 1 - _shortest(-places[::-1], whole[::-1])[::-1]])
+    last = np.concatenate([_shortest(places, whole), each])
+    inside = (first >= 0) & (last < n)
+    first, last = first[inside], last[inside]
+    inside = text[first] == text[last]
+    first, last = np.divmod(np.unique(first[inside] * n + last[inside]), max(n, 1))
+    texts_from = np.arange(len(texts) + 1)
+    return cuts, np.append(words, len(texts.data))[cuts], np.searchsorted(text, texts_from), first, last, np.searchsorted(text[first], texts_from)
+
+
+def _list_spans(marks=None):
+    """The spans of every text; with ``marks``, only those whose hash is marked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in in_blocks(batch["__text"]):
+                cuts, _, _, first, last, first_span = chunks(texts)
+                words, word_ends, _ = texts.words()
+                starts, ends = words[cuts[first]], word_ends[cuts[last] - 1]
+                hashes, others = texts.hasher()(starts, ends), texts.hasher(_OTHER)(starts, ends)
+                doc = np.repeat(np.arange(len(texts)), np.diff(first_span))
+                # Further occurrences in the same text, apart from the first one, which may stay.
+                _, earliest, same = np.unique(hashes ^ mix(doc.astype(np.uint64)), return_index=True, return_inverse=True)
+                again = first >= last[earliest[same]]
+                span = np.arange(len(doc)) - first_span[doc]
+                if marks is not None:
+                    bits = (hashes & np.uint64(8 * len(marks.value) - 1)).astype(np.int64)
+                    marked = (marks.value[bits >> 3] >> (7 - (bits & 7)) & 1).astype(bool)
+                    doc, span, again, hashes, others = (x[marked] for x in (doc, span, again, hashes, others))
+                rows = pa.array(doc + at)
+                other = (others >> np.uint64(48)).astype(np.uint16).view(np.int16)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["__row"].take(rows), batch["__sum"].take(rows), *map(pa.array, (span.astype(np.int32), again, hashes.view(np.int64), other))],
+                    ["__row", "__sum", "span", "again", "hash", "other"],
+                )
+                at += len(texts)
+
+    return run
+
+
+def _marks(groups: DataFrame) -> np.ndarray:
+    """A bit for every hash of the groups, by its low bits; large tables share bits, so other hashes can be marked too."""
+    size = 1 << min(max((8 * groups.count()).bit_length(), 16), MOST_MARKS)
+    step = size // PARTS
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            bits, part = batch["bit"].to_numpy(), batch["part"].to_numpy()
+            for k in np.unique(part).tolist():
+                found.setdefault(k, np.zeros(step, bool))[bits[part == k] - k * step] = True
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([np.packbits(x).tobytes() for x in found.values()], pa.binary())], ["part", "bits"])
+
+    bits = groups.select(F.col("hash").bitwiseAND(F.lit(size - 1)).alias("bit")).withColumn("part", F.expr(f"bit div {step}"))
+    marks = np.zeros((PARTS, step // 8), np.uint8)
+    for r in bits.repartition(PARTS, "part").mapInArrow(mark, "part long, bits binary").collect():
+        marks[r["part"]] = np.frombuffer(r["bits"], np.uint8)
+    return marks.ravel()
+
+
+def repeated_spans(rows: DataFrame) -> DataFrame:
+    """Per row key (__row, __sum) the numbers of the spans that go; ``rows`` also has __text."""
+    schema = "__row long, __sum long, span int, again boolean, hash long, other short"
     groups = (
-        found.groupBy("hash", "other", "bytes")
+        rows.mapInArrow(_list_spans(), schema)
+        .groupBy("hash", "other")
         .agg(F.min("__row").alias("keeper"), F.count(F.lit(1)).alias("copies"))
         .filter("copies > 1")
         .select("hash", "other", "keeper")
     )
-    places = found.select("__row", "__sum", "chunk", "again", "hash", "other")
+    groups = cut_lineage(groups)
+    # Most spans occur once: they need not be shuffled again.
+    places = rows.mapInArrow(_list_spans(rows.sparkSession.sparkContext.broadcast(_marks(groups))), schema)
     gone = places.join(groups, ["hash", "other"]).filter((F.col("__row") != F.col("keeper")) | F.col("again"))
-    return gone.groupBy("__row", "__sum").agg(F.collect_list("chunk").alias("__gone"))
+    return gone.groupBy("__row", "__sum").agg(F.collect_list("span").alias("__gone"))
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,7 +185,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     docs = docs.drop(*added)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = docs.withColumns({"__sum": F.xxhash64(text), "__row": F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text))})
-    gone = repeated_chunks(keyed.select("__row", "__sum", text.alias("__text")))
+    gone = repeated_spans(keyed.select("__row", "__sum", text.alias("__text")))
     joined = keyed.join(gone, ["__row", "__sum"], "left").select(*(F.col(f"`{c}`") for c in docs.columns), "__gone")
     names = docs.columns
 
@@ -134,18 +194,21 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
             old = batch[text_col]
             new, counts, removed, at = [], [], [], 0
             for texts in in_blocks(old):
-                starts, _, n_words, _, first = chunks(texts)
+                cuts, starts, first_cut, first, last, first_span = chunks(texts)
                 data, bounds = texts.data.tobytes(), texts.bounds.tolist()
                 for i in range(len(texts)):
-                    a, b, gone = int(first[i]), int(first[i + 1]), batch["__gone"][at + i].as_py()
-                    counts.append(int(n_words[a:b].sum()))
-                    removed.append(int(n_words[a:b][gone].sum()) if gone else 0)
+                    a, b, gone = int(first_cut[i]), int(first_cut[i + 1]), batch["__gone"][at + i].as_py()
+                    counts.append(int(cuts[b - 1] - cuts[a]) if a < b else 0)
                     if not gone:
+                        removed.append(0)
                         new.append(data[bounds[i] : bounds[i + 1]])
                         continue
-                    edges = [bounds[i], *starts[a + 1 : b].tolist(), bounds[i + 1]]
-                    lost = set(gone)
-                    new.append(b"".join(data[x:y] for k, (x, y) in enumerate(zip(edges, edges[1:])) if k not in lost))
+                    lost = np.zeros(b - a - 1, bool)
+                    for k in set(gone):
+                        lost[first[first_span[i] + k] - a : last[first_span[i] + k] - a] = True
+                    removed.append(int(np.diff(cuts[a:b])[lost].sum()))
+                    edges = [bounds[i], *starts[a + 1 : b - 1].tolist(), bounds[i + 1]]
+                    new.append(b"".join(data[x:y] for x, y, out in zip(edges, edges[1:], lost.tolist()) if not out))
                 at += len(texts)
             texts_out = pa.array([None if null else t for t, null in zip(new, old.is_null().to_pylist())], pa.binary()).cast(old.type)
             columns = [texts_out if c == text_col else batch[c] for c in names]

@@ -124,6 +124,35 @@ def test_passages_stay_where_they_occur_first(documents):
         assert found[k].removed_words > 60
 
 
+def test_passages_inside_long_lines_go_at_any_position(documents):
+    """Made-up passages of 51 to 80 words inside a line, with and without sentence marks."""
+    rows, lengths = [], {}
+    for k in range(600):
+        rng = random.Random(k)
+        length, sentence = 51 + k % 30, (9, 13, 17, 10**6)[k // 30 % 4]
+        passage = prose(10_000 + k, length, sentence)
+        for key in (k, 1000 + k):
+            around = [prose(20_000 + 3 * key + side, rng.randint(1, 60), sentence) for side in range(2)]
+            rows.append((key, f"{around[0]} {passage} {around[1]}"))
+        lengths[1000 + k] = length
+    texts = dict(rows)
+    for r in remove_repeated_chunks(documents(rows)).collect():
+        if r.doc_id < 1000:
+            assert r.text == texts[r.doc_id] and r.removed_words == 0
+        else:
+            assert lengths[r.doc_id] - 24 <= r.removed_words <= lengths[r.doc_id]
+            assert len(r.text.split()) == r.n_words - r.removed_words
+
+
+def test_passages_over_short_lines_go(documents):
+    """A made-up passage of 52 words on lines of 13, between other lines."""
+    rows = []
+    for k in range(100):
+        passage = prose(30_000 + k, 52, 13).replace(". ", ".\n")
+        rows += [(key, f"{prose(40_000 + key, 11)}\n{passage}\n{prose(50_000 + key, 12)}") for key in (k, 1000 + k)]
+    assert {r.removed_words for r in remove_repeated_chunks(documents(rows)).collect() if r.doc_id >= 1000} == {52}
+
+
 def test_repeated_chunks_of_odd_rows(documents):
     text = prose(1, 60)
     rows = [(k, t, 1) for k, t in enumerate(ODD_TEXTS)] + [(50, text + "\n" + text, 1), (None, text, 1), (60, text, 2), (60, text, 2)]
