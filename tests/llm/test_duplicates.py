@@ -153,6 +153,19 @@ def test_passages_over_short_lines_go(documents):
     assert {r.removed_words for r in remove_repeated_chunks(documents(rows)).collect() if r.doc_id >= 1000} == {52}
 
 
+def test_passages_on_a_line_of_their_own_go_whatever_follows(documents):
+    """Made-up lines of 4 to 8 sentences that two documents share, with different lines after them."""
+    rows, rest = [], {}
+    for k in range(400):
+        passage = prose(60_000 + k, 13 * (4 + k % 5), 13)
+        for key in (k, 1000 + k):
+            before, after = prose(70_000 + key, 30, 13), prose(80_000 + key, 30, 13)
+            rows.append((key, f"{before}\n{passage}\n{after}"))
+            rest[key] = f"{before}\n{after}"
+    found = {r.doc_id: r.text for r in remove_repeated_chunks(documents(rows)).collect()}
+    assert all(found[key] == (text if key < 1000 else rest[key]) for key, text in rows)
+
+
 def test_repeated_chunks_of_odd_rows(documents):
     text = prose(1, 60)
     rows = [(k, t, 1) for k, t in enumerate(ODD_TEXTS)] + [(50, text + "\n" + text, 1), (None, text, 1), (60, text, 2), (60, text, 2)]
