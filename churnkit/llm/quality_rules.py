@@ -155,17 +155,22 @@ def quality_verdicts(
     text_col: str = "text",
     label_col: str = "quality",
     min_probability: float = MIN_PROBABILITY,
+    key_col: str | None = None,
 ) -> DataFrame:
     """One row per input row: id, the rules' counts, base_failed, kept, probability.
 
+    With ``key_col``, a column of longs in ``docs``, it comes last: it tells
+    rows apart that repeat an id or have none.
+
     ``labels`` has the columns id_col and label_col. A null text counts as
     empty and fails the rules, as do texts of fewer than MIN_WORDS words and
     texts of which over MAX_REPEATED_PERCENT of the words stand in repeated
     runs of three. Rows that repeat an id, or have none, are judged by their
     own text. Other columns are not read. An empty table gives no rows.
     """
-    rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
-    weights, offset = fit_quality(rows, labels.select(labels[id_col].cast("long").alias("id"), labels[label_col].alias("label")))
+    keys = [key_col] if key_col else []
+    rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"), *keys)
+    weights, offset = fit_quality(rows.drop(*keys), labels.select(labels[id_col].cast("long").alias("id"), labels[label_col].alias("label")))
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +185,9 @@ def quality_verdicts(
                 failed = (n < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * n)
                 probability = sigmoid(score)
                 results = [*(counts[c] for c in COUNTS), failed, ~failed & (probability >= min_probability), probability]
-                columns = [batch["id"].slice(at, len(texts)), *(pa.array(x) for x in results)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", *COUNTS, "base_failed", "kept", "probability"])
+                columns = [batch["id"].slice(at, len(texts)), *(pa.array(x) for x in results), *(batch[c].slice(at, len(texts)) for c in keys)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", *COUNTS, "base_failed", "kept", "probability", *keys])
                 at += len(texts)
 
-    schema = ", ".join(["id long", *(f"{c} long" for c in COUNTS), "base_failed boolean, kept boolean, probability double"])
+    schema = ", ".join(["id long", *(f"{c} long" for c in COUNTS), "base_failed boolean, kept boolean, probability double", *(f"`{c}` long" for c in keys)])
     return rows.mapInArrow(judge, schema).withColumnRenamed("id", id_col)

@@ -21,13 +21,16 @@ from churnkit.session import prepare, run_path
 
 #: A document that loses so many of its words to earlier ones is a copy of them.
 COPIED_PERCENT = 80
+#: Names a row by its id, which may be null or repeated, and its text.
+ROW_KEY = "xxhash64(doc_id, doc_id IS NULL, text)"
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. Rows that repeat an id stay if any of them passes."""
+    """Documents whose own text passes the quality rules, with or without an id."""
     prepare(spark)
-    verdicts = quality_verdicts(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.join(verdicts.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    keyed = docs.withColumn("row_key", F.expr(ROW_KEY))
+    verdicts = quality_verdicts(keyed, spark.read.parquet(f"{tables_dir}/labels.parquet"), key_col="row_key")
+    return keyed.join(verdicts.filter("kept").select("row_key").distinct(), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole way from documents to packed sequences."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 from made_texts import tables_dir
@@ -28,3 +30,14 @@ def test_stages_take_odd_and_empty_tables(spark, tmp_path):
             stage(spark, docs, folder).write.parquet(f"{tmp_path}/{name}{number}")
             docs = spark.read.parquet(f"{tmp_path}/{name}{number}")
         assert (docs.count() > 0) == (name == "odd")
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    folder = tables_dir("sf0.01")
+    docs = spark.read.parquet(folder + "/documents.parquet")
+    good = corpus_pipeline.drop_poor_quality(spark, docs, folder).orderBy("doc_id").first()
+    made = spark.createDataFrame([good, good], docs.schema).limit(1).withColumn("doc_id", F.lit(None).cast("long"))
+    poor = made.withColumns({"doc_id": F.lit(good.doc_id), "text": F.lit("too short")})
+    kept = corpus_pipeline.drop_poor_quality(spark, docs.union(made).union(poor), folder)
+    assert [r.text for r in kept.filter("doc_id is null").collect()] == [good.text]
+    assert [r.text for r in kept.filter(F.col("doc_id") == good.doc_id).collect()] == [good.text]
