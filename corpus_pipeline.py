@@ -42,11 +42,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near-duplicates."""
+    """One row of every class of near-duplicates: that with the smallest id, or one without if none has any."""
     prepare(spark)
-    classes = near_duplicate_classes(docs)
-    dropped = classes.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("row_key", F.expr(ROW_KEY))
+    classes = near_duplicate_classes(keyed, "row_key").select("row_key", "component_id").distinct()
+    members = classes.join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

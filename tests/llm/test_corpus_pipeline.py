@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 
-from made_texts import tables_dir
+from made_texts import prose, tables_dir
 
 
 def test_stages_keep_clean_documents_and_one_of_each_group(spark, tmp_path):
@@ -41,3 +41,11 @@ def test_each_row_is_judged_by_its_own_text(spark):
     kept = corpus_pipeline.drop_poor_quality(spark, docs.union(made).union(poor), folder)
     assert [r.text for r in kept.filter("doc_id is null").collect()] == [good.text]
     assert [r.text for r in kept.filter(F.col("doc_id") == good.doc_id).collect()] == [good.text]
+
+
+def test_one_row_of_each_class_stays(spark, documents):
+    """Made-up texts whose rows repeat ids or have none."""
+    a, b, c, d = (prose(k, 80) for k in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, a + " x"), (2, b), (None, c), (None, c + " x"), (None, c), (3, d), (4, d)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text.removesuffix(" x")) for r in kept) == sorted([(1, a), (2, b), (0, c), (3, d)])
