@@ -39,7 +39,7 @@ def test_report_round_trip(spark):
 def test_current_customers_scan_reads_only_used_columns(spark, capsys):
     from churnkit.operators.customers import current_customers
     from churnkit.sources import tables
-    from conftest import tables_dir
+    from comparison import tables_dir
 
     current = current_customers(tables.bank_customers(spark, tables_dir("sf0.001")))
     current.select("customer_id", "estimated_salary").explain()

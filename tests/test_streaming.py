@@ -17,7 +17,7 @@ from churnkit.sources import tables
 from churnkit.streaming.drift_monitor import ALARM_SCHEMA, drift_monitor
 from churnkit.streaming.movement_ingest import ingest_movements, movement_table, tidy_movements
 from churnkit.streaming.segment_tracking import track_segments
-from conftest import tables_dir
+from comparison import tables_dir
 
 
 def _split_files(df, order_col, parts, folder, name):

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from comparison import tables_dir
 
 from churnkit.plans import training
 from churnkit.plans.inputs import current
