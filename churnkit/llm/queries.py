@@ -1,7 +1,7 @@
 """The operators of this package, applied to the tables of a folder.
 
 Each function takes a session and the folder that holds ``documents``,
-``labels`` and ``pages`` and returns a DataFrame over the whole table.
+``labels``, ``pages`` and ``benchmark`` and returns a DataFrame over the whole table.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from churnkit.llm.exact_duplicates import text_copies
 from churnkit.llm.license_scan import scan_licenses
+from churnkit.llm.lexical_search import search_documents
 from churnkit.llm.line_quality import line_quality_scores
 from churnkit.llm.near_duplicates import near_duplicate_classes
 from churnkit.llm.packing import pack_documents
+from churnkit.llm.piece_encoding import decode_texts, encode_texts
 from churnkit.llm.quality_rules import quality_verdicts
 from churnkit.llm.repeated_chunks import remove_repeated_chunks
 from churnkit.llm.source_mixing import mix_sources
+from churnkit.llm.token_alignment import align_tokens
 from churnkit.llm.url_filter import judge_urls
 from churnkit.session import prepare
 
@@ -33,6 +36,16 @@ FROM d WINDOW w AS (PARTITION BY text)
 """
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_model() -> bytes:
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     prepare(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -68,8 +81,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens stand in training sequences of 2048 tokens."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(read(spark, tables_dir, "documents"), path, with_ids=False)
+    return pack_documents(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +100,21 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents whose five-word shingles are at least 80 % the same."""
     return near_duplicate_classes(read(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item, to find leaked test passages."""
+    return search_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they give back, as digests to compare runs by."""
+    model = piece_model()
+    decoded = decode_texts(encode_texts(read(spark, tables_dir, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return align_tokens(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), piece_model(), with_groups=False)
