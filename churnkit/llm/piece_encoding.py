@@ -2,10 +2,10 @@
 
 A text is cut where a word ends and white space begins. No piece reaches
 across such a cut, so a word has the same ids wherever it stands. Spark counts
-the distinct words of the table and segments each of them once. Texts take the
-ids of frequent words from a broadcast table of bounded size. Each other word
-is joined to the ids it has in the table of words, and goes back to its place
-in the text.
+the distinct words of the table and segments each frequent one once; texts
+take its ids from a broadcast table of bounded size. Rare words are segmented
+together, once for some hundred texts: to look them up elsewhere, every text
+would have to be moved.
 """
 
 from __future__ import annotations
@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from churnkit.session import cut_lineage
-
 #: Words in the broadcast table, the most frequent ones.
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 18
 #: What is longer hardly comes again: it is segmented where it stands.
 LONGEST_WORD = 48
 #: The marker of a space within pieces.
@@ -67,61 +65,39 @@ def words_of(text: str) -> list[str]:
     return _boundary.split(text) if text[0] == " " or "  " in text else text.split(" ")
 
 
-def word_table(texts: DataFrame, model: bytes) -> DataFrame:
-    """(word, n, ids) for every distinct word of the column ``text``, except very long ones."""
+def frequent_words(texts: DataFrame, model: bytes, most: int) -> dict[str, bytes]:
+    """Ids of the ``most`` most frequent words of the column ``text``, each segmented once."""
     words = texts.select(F.explode(F.split("text", BOUNDARY)).alias("word")).filter(F.length("word") <= LONGEST_WORD)
+    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").limit(most)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces(model).ids(batch["word"].to_pylist()), pa.binary())], ["word", "n", "ids"])
-
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).mapInArrow(segment, "word string, n long, ids binary")
-
-
-def _missing(frequent):
-    """(key, place, word) of every word that the broadcast table lacks."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, rows, places, words = batch.slice(at, 500), [], [], []
-                for row, text in enumerate(part["text"].to_pylist()):
-                    own = words_of(text)
-                    if not frequent.value.keys() >= (distinct := set(own)):
-                        rare = {w for w in distinct - frequent.value.keys() if len(w) <= LONGEST_WORD}
-                        found = [k for k, w in enumerate(own) if w in rare]
-                        rows += [row] * len(found)
-                        places += found
-                        words += [own[k] for k in found]
-                yield pa.RecordBatch.from_arrays([part["key"].take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(words, pa.string())], ["key", "place", "word"])
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(pieces(model).ids(batch["word"].to_pylist()), pa.binary())], ["word", "ids"])
 
-    return run
+    table = counted.mapInArrow(segment, "word string, ids binary").toArrow()
+    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 
 
 def _assemble(model: bytes, frequent, end: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part, found = batch.slice(at, 500), []
-                for text, rare in zip(part["text"].to_pylist(), part["rare"]):
-                    own = words_of(text)
-                    ids = [known.get(w) for w in own]
-                    if rare.is_valid:
-                        for k, x in zip(rare.values.field("place").to_pylist(), rare.values.field("ids").to_pylist()):
-                            ids[k] = x
-                    long = [k for k, x in enumerate(ids) if x is None]
-                    for k, x in zip(long, pieces(model).ids([own[k] for k in long])):
-                        ids[k] = x
-                    found.append(b"".join(ids) + end)
-                bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+                part = batch.slice(at, 500)
+                texts = [words_of(text) for text in part["text"].to_pylist()]
+                rare = list(set().union(*texts).difference(frequent.value))
+                own = dict(zip(rare, pieces(model).ids(rare)))
+                known = frequent.value.get
+                found = [b"".join([known(w) or own[w] for w in words]) + end for words in texts]
+                bounds = np.cumsum([0, *(len(x) // 4 for x in found)])
                 values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-                yield pa.RecordBatch.from_arrays([part["id"], pa.ListArray.from_arrays(pa.array(bounds), values)], ["id", "ids"])
+                yield pa.RecordBatch.from_arrays([part["id"], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)], ["id", "ids"])
 
     return run
 
 
-def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", end: bool = True) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", end: bool = True, most_words: int = FREQUENT_WORDS
+) -> DataFrame:
     """One row per input row: id and ``ids``, exactly those that the SentencePiece library gives for the whole text.
 
     ``model`` holds the bytes of a model file. With ``end``, an end id follows
@@ -130,22 +106,13 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     not read. An empty table gives no rows. A model whose pieces can reach
     across words raises a ValueError.
     """
-    spark = docs.sparkSession
     last = np.array([Pieces(model).model.eos_id()] if end else [], "<i4").tobytes()
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     # In pieces, a marker in the text is a space.
     rows = docs.select(docs[id_col].alias("id"), F.translate(text, MARK, " ").alias("text"))
-    table = cut_lineage(word_table(rows, model))
-    most = table.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "ids").toArrow()
-    frequent = spark.sparkContext.broadcast(dict(zip(most["word"].to_pylist(), most["ids"].to_pylist())))
-
-    # Equal texts lack the same words, so a digest of the text names their row.
-    keyed = rows.withColumn("key", F.unhex(F.md5("text")))
-    lacking = keyed.select("key", "text").mapInArrow(_missing(frequent), "key binary, place int, word string").distinct()
-    rare = lacking.join(table.select("word", "ids"), "word").groupBy("key").agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
-    complete = keyed.join(rare, "key", "left").select("id", "text", "rare")
-    schema = StructType([complete.schema["id"], StructField("ids", ArrayType(IntegerType()))])
-    return complete.mapInArrow(_assemble(model, frequent, last), schema).withColumnRenamed("id", id_col)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(rows, model, most_words))
+    schema = StructType([rows.schema["id"], StructField("ids", ArrayType(IntegerType()))])
+    return rows.mapInArrow(_assemble(model, frequent, last), schema).withColumnRenamed("id", id_col)
 
 
 def decode_texts(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:

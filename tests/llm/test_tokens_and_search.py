@@ -27,11 +27,10 @@ def both():
     return first, SentencePieceProcessor(model_proto=queries.piece_model())
 
 
-@pytest.mark.parametrize("frequent", [0, 40, 1 << 19])
-def test_pieces_are_those_of_the_library(documents, both, monkeypatch, frequent):
-    monkeypatch.setattr(piece_encoding, "FREQUENT_WORDS", frequent)
+@pytest.mark.parametrize("most_words", [0, 40, 1 << 18])
+def test_pieces_are_those_of_the_library(documents, both, most_words):
     texts = [*TEXTS, TEXTS[-1]]
-    encoded = piece_encoding.encode_texts(documents([*enumerate(texts), (None, "no id")]), queries.piece_model())
+    encoded = piece_encoding.encode_texts(documents([*enumerate(texts), (None, "no id")]), queries.piece_model(), most_words=most_words)
     found = {r.doc_id: (r.ids, r.decoded) for r in piece_encoding.decode_texts(encoded, queries.piece_model()).collect()}
     assert len(found) == len(texts) + 1
     for key, text in [*enumerate(texts), (None, "no id")]:
