@@ -10,6 +10,7 @@ would have to be moved.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from churnkit.session import run_path
+
 #: Words in the broadcast table, the most frequent ones.
 FREQUENT_WORDS = 1 << 18
 #: What is longer hardly comes again: it is segmented where it stands.
@@ -66,15 +69,28 @@ def words_of(text: str) -> list[str]:
 
 
 def frequent_words(texts: DataFrame, model: bytes, most: int) -> dict[str, bytes]:
-    """Ids of the ``most`` most frequent words of the column ``text``, each segmented once."""
+    """Ids of the most frequent words of the column ``text``, at most ``most``, each segmented once.
+
+    Words are not sorted: a few hundred levels of frequency tell from which
+    one on they are few enough.
+    """
+    spark = texts.sparkSession
     words = texts.select(F.explode(F.split("text", BOUNDARY)).alias("word")).filter(F.length("word") <= LONGEST_WORD)
-    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").limit(most)
+    path = run_path(spark, "words")
+    words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").withColumn("level", F.floor(16 * F.log("n"))).write.parquet(path)
+    counted = spark.read.parquet(path)
+    lowest, taken = math.inf, 0
+    for level, n in sorted(map(tuple, counted.groupBy("level").count().collect()), reverse=True):
+        taken += n
+        if taken > most:
+            break
+        lowest = level
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array(pieces(model).ids(batch["word"].to_pylist()), pa.binary())], ["word", "ids"])
 
-    table = counted.mapInArrow(segment, "word string, ids binary").toArrow()
+    table = counted.filter(F.col("level") >= lowest).select("word").mapInArrow(segment, "word string, ids binary").toArrow()
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 
 
