@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,9 +49,9 @@ class Pieces:
         self.space = self.model.piece_to_id(MARK)
 
     def ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word behind a space, as little-endian 32-bit integers."""
+        """Ids of each word behind a space, as 32-bit integers."""
         found = self.model.encode(words, num_threads=1)
-        return [np.array(x if word else [self.space], "<i4").tobytes() for word, x in zip(words, found)]
+        return [array("i", x if word else [self.space]).tobytes() for word, x in zip(words, found)]
 
 
 def pieces(model: bytes) -> Pieces:
@@ -105,7 +106,7 @@ def _assemble(model: bytes, frequent, end: bytes):
                 known = frequent.value.get
                 found = [b"".join([known(w) or own[w] for w in words]) + end for words in texts]
                 bounds = np.cumsum([0, *(len(x) // 4 for x in found)])
-                values = pa.array(np.frombuffer(b"".join(found), "<i4"))
+                values = pa.array(np.frombuffer(b"".join(found), np.int32))
                 yield pa.RecordBatch.from_arrays([part["id"], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)], ["id", "ids"])
 
     return run
@@ -122,7 +123,7 @@ def encode_texts(
     not read. An empty table gives no rows. A model whose pieces can reach
     across words raises a ValueError.
     """
-    last = np.array([Pieces(model).model.eos_id()] if end else [], "<i4").tobytes()
+    last = np.array([Pieces(model).model.eos_id()] if end else [], np.int32).tobytes()
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     # In pieces, a marker in the text is a space.
     rows = docs.select(docs[id_col].alias("id"), F.translate(text, MARK, " ").alias("text"))

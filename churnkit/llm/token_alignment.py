@@ -32,7 +32,9 @@ from churnkit.session import run_path
 WORK = 1 << 16
 #: Tokens laid end to end at once.
 BLOCK_TOKENS = 1 << 20
-CACHE_WORDS = 300_000
+CACHE_WORDS = 400_000
+#: Texts whose new words are tokenised together.
+TEXTS = 200
 _word = re.compile(r"(?<=\S) (?=\S)")
 _tokenizers: dict = {}
 
@@ -41,52 +43,53 @@ class BothTokenizers:
     """A byte-level tokenizer (first) and a SentencePiece model (second), and the words they have met."""
 
     def __init__(self, path: str, model: bytes):
-        self.first, self.second, self.words = WordTokenizer(path), Pieces(model), {}
-        self.first.tokenizer.encode_special_tokens = True
-        shown = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
-        byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
-        vocabulary = self.first.tokenizer.get_vocab()
-        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
+        self.tokenizer, self.pieces = WordTokenizer(path), Pieces(model)
+        self.tokenizer.tokenizer.encode_special_tokens = True
+        self.first: dict[str, bytes] = {}
+        self.second: dict[str, bytes] = {}
+        self.changed: set[str] = set()
+        # A byte-level token has a character for each byte. Pieces that stand for no text spell none.
+        vocabulary, second = self.tokenizer.tokenizer.get_vocab(), self.pieces.model
+        first_lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, k in vocabulary.items():
-            self.first_bytes[k] = bytes(byte_of[c] for c in token)
-        pieces = self.second.model
-        self.second_bytes = [
-            bytes([int(pieces.id_to_piece(k)[3:5], 16)]) if pieces.is_byte(k) else pieces.id_to_piece(k).replace(MARK, " ").encode()
-            for k in range(pieces.get_piece_size())
+            first_lengths[k] = len(token)
+        silent = {second.unk_id(), second.bos_id(), second.eos_id(), second.pad_id()}
+        second_lengths = [
+            -(10**9) if k in silent else 1 if second.is_byte(k) else len(second.id_to_piece(k).replace(MARK, " ").encode()) for k in range(second.get_piece_size())
         ]
-        self.lengths = [np.array([len(x) for x in table], np.int64) for table in (self.first_bytes, self.second_bytes)]
+        self.lengths = first_lengths, np.array(second_lengths, np.int64)
 
-    def learn(self, words: list[str]) -> dict[str, tuple[bytes, bytes] | None]:
-        """Both lists of ids of every word behind a space; None where they do not spell it."""
-        single = [w for w in words if w.split() == [w]]
+    def learn(self, words: list[str]) -> None:
+        """Both lists of ids of new words, each behind a space."""
         spaced = [w for w in words if w.split() != [w]]
-        first = dict(self.first.after_space(single)) | dict(zip(spaced, self.first.plain([" " + w for w in spaced])))
-        found = {}
-        for word, second in zip(words, self.second.ids(words)):
-            ids = first[word], second
-            spelt = (b"".join([table[k] for k in np.frombuffer(x, "<i4").tolist()]) for table, x in zip((self.first_bytes, self.second_bytes), ids))
-            found[word] = ids if all(x == (" " + word).encode() for x in spelt) else None
-        return found
-
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of a space and the text by both tokenizers, none if either does not spell it."""
-        if not text:
-            return b"", b""
-        words = text.split(" ")
-        new = set(words).difference(self.words)
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
+        self.first.update(zip(spaced, self.tokenizer.plain([" " + w for w in spaced])))
+        self.first.update(self.tokenizer.after_space([w for w in words if w.split() == [w]]))
+        self.second.update(zip(words, self.pieces.ids(words)))
+        wanted = np.array([1 + len(w.encode()) for w in words])
+        for known, lengths in zip((self.first, self.second), self.lengths):
+            ids = [known[w] for w in words]
+            bounds = np.cumsum([0, *(len(x) // 4 for x in ids)])
+            spelt = np.diff(np.append(0, np.cumsum(lengths[np.frombuffer(b"".join(ids), "<i4")]))[bounds])
+            self.changed.update(words[k] for k in np.flatnonzero(spelt != wanted))
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """For each text the ids of a space and the text by both tokenizers, none if either changes the text."""
+        if len(self.first) > CACHE_WORDS:
+            self.first, self.second, self.changed = {}, {}, set()
+        split = [text.split(" ") if text else [] for text in texts]
+        new = set().union(*split).difference(self.first)
+        loose = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        if loose:
             # Further white space beside a space belongs to one word with what stands around it.
-            words = _word.split(text)
-            new = set(words).difference(self.words)
-        own = self.learn(list(new))
-        if len(self.words) > CACHE_WORDS:
-            self.words = {w: self.words[w] for w in set(words) - new}
-        self.words.update((w, x) for w, x in own.items() if len(w) <= LONGEST_WORD)
-        found = [own[w] if w in own else self.words[w] for w in words]
-        if None in found:
-            return b"", b""
-        first, second = zip(*found)
-        return b"".join(first), b"".join(second)
+            split = [words if loose.isdisjoint(words) else _word.split(text) for words, text in zip(split, texts)]
+            new = set().union(*split).difference(self.first)
+        self.learn(list(new))
+        first, second = self.first.__getitem__, self.second.__getitem__
+        found = [(b"".join(map(first, words)), b"".join(map(second, words))) if self.changed.isdisjoint(words) else (b"", b"") for words in split]
+        for word in new:
+            if len(word) > LONGEST_WORD or word[0].isspace() or word[-1].isspace():
+                del self.first[word], self.second[word]
+        return found
 
 
 def tokenizers(path: str, model: bytes) -> BothTokenizers:
@@ -122,8 +125,9 @@ def _tokenise(path: str, model: bytes, work: int):
         both = tokenizers(path, model)
         for batch in batches:
             rows, waiting = [], 0
-            for k, text in enumerate(batch["text"]):
-                a, b = (np.frombuffer(x, "<i4") for x in both.encode(text.as_py()))
+            found = (x for at in range(0, len(batch), TEXTS) for x in both.encode(batch["text"].slice(at, TEXTS).to_pylist()))
+            for k, ids in enumerate(found):
+                a, b = (np.frombuffer(x, "<i4") for x in ids)
                 if len(a) + len(b) <= work:
                     rows.append((k, 0, True, a, b, 0, 0))
                 else:
@@ -251,8 +255,8 @@ def align_tokens(docs: DataFrame, path: str, model: bytes, id_col: str = "doc_id
     links have the highest count of any with the same id in b, ``count_sum``
     adds the counts up. ``groups`` reads ``a1,a2|b1;a3|b2,b3``.
 
-    Null and empty texts, and texts that the tokens of either list do not
-    spell, have no tokens: zeros and empty texts. Repeated rows, and rows
+    Null and empty texts, and texts that the tokens of either list change when
+    joined, have no tokens: zeros and empty texts. Repeated rows, and rows
     that repeat an id or have none, each get a row and count. Other columns
     are not read. An empty table gives no rows.
     """

@@ -15,7 +15,7 @@ from churnkit.llm.token_alignment import align_tokens
 from made_texts import ODD_TEXTS, prose, tables_dir
 
 #: Made-up texts with white space, markers and names of special tokens in odd places.
-SPACED = ["  a", "a ", "a  b", "▁x", "x▁ y", "a ▁", "▁", "a \n b\t c", "it 's", "   ", "a   ", "\x00 a", "<|endoftext|> <s> </s>", "中文没有空格" * 30 + " x", prose(1, 300) + "  " + prose(2, 100)]
+SPACED = ["  a", "a ", "a  b", "▁x", "x▁ y", "a ▁", "▁", "a \n b\t c", "foo\n", "\tbar", "x foo\n \tbar", "it 's", "   ", "a   ", "\x00 a", "<|endoftext|> <s> </s>", "中文没有空格" * 30 + " x", prose(1, 300) + "  " + prose(2, 100)]
 TEXTS = [*ODD_TEXTS, *SPACED, *(prose(k, 40 * k) for k in range(12))]
 
 
