@@ -17,6 +17,7 @@ bits of two hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from churnkit.llm.texts import Texts, in_blocks, mix
+from churnkit.llm.texts import Texts, in_blocks, mix, running_hash
 from churnkit.session import cut_lineage
 
 #: A span can go if it has LONG words, or MIN_WORDS in several whole lines or sentences.
@@ -38,8 +39,6 @@ PARTS = 16
 
 _SENTENCE = np.isin(np.arange(256), [*b".!?"])
 _LOW = np.uint64(0xFFFFFFFF)
-#: Bytes in another order, for a second hash.
-_OTHER = np.random.default_rng(20240301).permutation(256).astype(np.uint8)
 
 
 def _smallest(hashes: np.ndarray) -> np.ndarray:
@@ -62,13 +61,29 @@ def _shortest(places: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return ends
 
 
-def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+@dataclass
+class Chunks:
     """Where texts are cut, and the spans between cuts that may go.
 
-    Returns the cuts' words and start bytes, each text's first cut, the first
-    and last cut of every span, and each text's first span. A text with words
-    is also cut where it ends.
+    ``cuts`` has the word that starts each chunk, ``starts`` its first byte,
+    ``first_cut`` each text's first cut. Spans reach from the cut ``first`` to
+    the cut ``last``; ``first_span`` has each text's first one. A text with
+    words is also cut where it ends. Two hashes name a span by its bytes and
+    by its words.
     """
+
+    cuts: np.ndarray
+    starts: np.ndarray
+    first_cut: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    first_span: np.ndarray
+    hashes: np.ndarray | None = None
+    others: np.ndarray | None = None
+
+
+def chunks(texts: Texts, named: bool = True) -> Chunks:
+    """The chunks and spans of some texts, with their hashes if they are to be ``named``."""
     words, word_ends, first_word = texts.words()
     breaks = np.concatenate([[0], np.cumsum(texts.data == 0x0A)])
     line = breaks[words]
@@ -76,8 +91,9 @@ def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     new_unit = np.zeros(len(words), bool)
     new_unit[1:] = (line[1:] != line[:-1]) | _SENTENCE[texts.data[word_ends[:-1] - 1]]
     new_unit[first_word[filled]] = True
-    hashes = texts.hasher()(words, word_ends)
-    hashes[new_unit] = 0
+    hashed = texts.hasher()
+    own = hashed(words, word_ends)
+    hashes = np.where(new_unit, np.uint64(0), own)
     new_chunk = new_unit.copy()
     if len(words) >= SPREAD:
         new_chunk[_smallest(hashes)] = True
@@ -100,7 +116,11 @@ def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     inside = text[first] == text[last]
     first, last = np.divmod(np.unique(first[inside] * n + last[inside]), max(n, 1))
     texts_from = np.arange(len(texts) + 1)
-    return cuts, np.append(words, len(texts.data))[cuts], np.searchsorted(text, texts_from), first, last, np.searchsorted(text[first], texts_from)
+    found = Chunks(cuts, np.append(words, len(texts.data))[cuts], np.searchsorted(text, texts_from), first, last, np.searchsorted(text[first], texts_from))
+    if named:
+        found.hashes = hashed(words[cuts[first]], word_ends[cuts[last] - 1])
+        found.others = running_hash(own)(cuts[first], cuts[last])
+    return found
 
 
 def _list_spans(marks=None):
@@ -110,15 +130,13 @@ def _list_spans(marks=None):
         for batch in batches:
             at = 0
             for texts in in_blocks(batch["__text"]):
-                cuts, _, _, first, last, first_span = chunks(texts)
-                words, word_ends, _ = texts.words()
-                starts, ends = words[cuts[first]], word_ends[cuts[last] - 1]
-                hashes, others = texts.hasher()(starts, ends), texts.hasher(_OTHER)(starts, ends)
-                doc = np.repeat(np.arange(len(texts)), np.diff(first_span))
+                found = chunks(texts)
+                first, last, hashes, others = found.first, found.last, found.hashes, found.others
+                doc = np.repeat(np.arange(len(texts)), np.diff(found.first_span))
                 # Further occurrences in the same text, apart from the first one, which may stay.
                 _, earliest, same = np.unique(hashes ^ mix(doc.astype(np.uint64)), return_index=True, return_inverse=True)
                 again = first >= last[earliest[same]]
-                span = np.arange(len(doc)) - first_span[doc]
+                span = np.arange(len(doc)) - found.first_span[doc]
                 if marks is not None:
                     bits = (hashes & np.uint64(8 * len(marks.value) - 1)).astype(np.int64)
                     marked = (marks.value[bits >> 3] >> (7 - (bits & 7)) & 1).astype(bool)
@@ -192,25 +210,23 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             old = batch[text_col]
-            new, counts, removed, at = [], [], [], 0
-            for texts in in_blocks(old):
-                cuts, starts, first_cut, first, last, first_span = chunks(texts)
+            new = old.cast(pa.binary()).to_pylist()
+            counts, removed = np.concatenate([np.zeros(0, np.int64), *(np.diff(texts.words()[2]) for texts in in_blocks(old))]), np.zeros(len(batch), np.int64)
+            # Only texts that lose something are cut again.
+            losing = np.flatnonzero(batch["__gone"].is_valid())
+            at = 0
+            for texts in in_blocks(old.take(pa.array(losing))):
+                found = chunks(texts, named=False)
                 data, bounds = texts.data.tobytes(), texts.bounds.tolist()
-                for i in range(len(texts)):
-                    a, b, gone = int(first_cut[i]), int(first_cut[i + 1]), batch["__gone"][at + i].as_py()
-                    counts.append(int(cuts[b - 1] - cuts[a]) if a < b else 0)
-                    if not gone:
-                        removed.append(0)
-                        new.append(data[bounds[i] : bounds[i + 1]])
-                        continue
-                    lost = np.zeros(b - a - 1, bool)
-                    for k in set(gone):
-                        lost[first[first_span[i] + k] - a : last[first_span[i] + k] - a] = True
-                    removed.append(int(np.diff(cuts[a:b])[lost].sum()))
-                    edges = [bounds[i], *starts[a + 1 : b - 1].tolist(), bounds[i + 1]]
-                    new.append(b"".join(data[x:y] for x, y, out in zip(edges, edges[1:], lost.tolist()) if not out))
+                for i, row in enumerate(losing[at : at + len(texts)].tolist()):
+                    a, b, spans = int(found.first_cut[i]), int(found.first_cut[i + 1]), found.first_span[i] + np.unique(batch["__gone"][row].values.to_numpy())
+                    change = np.bincount(found.first[spans] - a, minlength=b - a) - np.bincount(found.last[spans] - a, minlength=b - a)
+                    lost = np.cumsum(change)[:-1] > 0
+                    removed[row] = np.diff(found.cuts[a:b])[lost].sum()
+                    edges = [bounds[i], *found.starts[a + 1 : b - 1].tolist(), bounds[i + 1]]
+                    new[row] = b"".join(data[x:y] for x, y, out in zip(edges, edges[1:], lost.tolist()) if not out)
                 at += len(texts)
-            texts_out = pa.array([None if null else t for t, null in zip(new, old.is_null().to_pylist())], pa.binary()).cast(old.type)
+            texts_out = pa.array(new, pa.binary()).cast(old.type)
             columns = [texts_out if c == text_col else batch[c] for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], [*names, *added])
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ ALPHANUMERIC = (BYTES >= 0x80) | np.isin(BYTES, [*b"0123456789abcdefghijklmnopqr
 SAME = BYTES.astype(np.uint8)
 LOWER = np.where((BYTES >= 0x41) & (BYTES <= 0x5A), BYTES + 0x20, BYTES).astype(np.uint8)
 
+#: Sums of powers modulo 2**64 are equal for some pairs of long regular spans; so long ones get another hash.
+LONG_SPAN = 256
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,7 +85,21 @@ class Texts:
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_VALUES[fold][self.data] * powers(_BASE, n), out=sums[1:])
         back = powers(_INVERSE, n + 1)
-        return lambda starts, ends: mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+        def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            found = mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+            for k in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+                found[k] = int.from_bytes(blake2b(fold[self.data[starts[k] : ends[k]]], digest_size=8).digest(), "little")
+            return found
+
+        return hashes
+
+
+def running_hash(hashes: np.ndarray):
+    """A function from the first and the following item of runs to 64-bit hashes of their items' hashes."""
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers(_BASE, len(hashes))))
+    back = powers(_INVERSE, len(hashes) + 1)
+    return lambda first, after: mix((sums[after] - sums[first]) * back[first])
 
 
 def in_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Texts]:

@@ -19,8 +19,6 @@ from churnkit.llm.repeated_chunks import remove_repeated_chunks
 from churnkit.llm.source_mixing import mix_sources
 from churnkit.session import prepare, run_path
 
-#: A document that loses so many of its words to earlier ones is a copy of them.
-COPIED_PERCENT = 80
 #: Names a row by its id, which may be null or repeated, and its text.
 ROW_KEY = "xxhash64(doc_id, doc_id IS NULL, text)"
 
@@ -34,11 +32,21 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that earlier ones hold; what is left of a copy goes too."""
+    """Documents without passages that earlier ones hold; one that loses all its words goes.
+
+    What is left of a copy stays, however short: it may be the only place
+    that still has a passage. Texts without words, null ones too, stay as
+    they are. An empty table gives no rows.
+    """
     prepare(spark)
-    cleaned = remove_repeated_chunks(docs)
-    cleaned = cleaned.filter(100 * F.col("removed_words") < COPIED_PERCENT * F.greatest("n_words", F.lit(1)))
-    return cleaned.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
+    names = ["text" if c == "text" else f"c{k}" for k, c in enumerate(docs.columns)]
+    cleaned = remove_repeated_chunks(docs.toDF(*names), id_col=names[docs.columns.index("doc_id")])
+    cleaned = cleaned.filter((F.col("removed_words") < F.col("n_words")) | (F.col("n_words") == 0))
+    changed = F.col("removed_words") > 0
+    columns = {c: F.col(name) for c, name in zip(docs.columns, names)}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length("text")).otherwise(columns["n_chars"]).cast("long")
+    return cleaned.select(*(column.alias(c) for c, column in columns.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -49,3 +49,16 @@ def test_one_row_of_each_class_stays(spark, documents):
     rows = [(1, a), (1, a), (None, a), (2, a + " x"), (2, b), (None, c), (None, c + " x"), (None, c), (3, d), (4, d)]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
     assert sorted((r.doc_id or 0, r.text.removesuffix(" x")) for r in kept) == sorted([(1, a), (2, b), (0, c), (3, d)])
+
+
+def test_every_repeated_passage_stays_somewhere(spark):
+    """Made-up documents: the second is mostly a copy of the first, and the third repeats the rest of it."""
+    long, short, own = prose(1, 400), prose(2, 60), prose(3, 100)
+    rows = [(1, long), (5, f"{long}\n{short}"), (9, f"{short}\n{own}"), (11, long), (12, None), (13, "")]
+    docs = spark.createDataFrame([(key, text, 7, key) for key, text in rows], "doc_id long, text string, n_words int, row_key long")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    found = {r.doc_id: r for r in kept.collect()}
+    assert sorted(found) == [1, 5, 9, 12, 13] and all(r.n_words == 7 and r.row_key == key for key, r in found.items())
+    together = "\n".join(r.text or "" for r in found.values())
+    assert [together.count(passage) for passage in (long, short, own)] == [1, 1, 1]

@@ -54,3 +54,13 @@ def test_shingle_sets_have_the_sizes_and_overlaps_of_real_sets():
         assert len(a) == len(x)
         for b, y in zip(sets, want):
             assert len(np.intersect1d(a, b)) == len(x & y)
+
+
+def test_long_regular_words_have_different_hashes():
+    """The Thue-Morse word of 1024 letters and its complement, whose sums of powers are equal modulo 2**64."""
+    word = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    (texts,) = in_blocks(pa.array([f"{word} {other} {word}"]))
+    starts, ends, _ = texts.words()
+    first, second, again = texts.hasher()(starts, ends).tolist()
+    assert first == again != second
