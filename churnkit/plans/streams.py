@@ -9,19 +9,24 @@ stopped.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators import segments as seg
+from churnkit.operators.drift import share_alarms
 from churnkit.operators.scores import validate_scores
 from churnkit.plans.inputs import current, features
 from churnkit.session import run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_table
-from churnkit.streaming.drift_monitor import ALARM_SCHEMA, drift_monitor
+from churnkit.streaming.drift_monitor import ALARM_SCHEMA, TEST_SCHEMA, adwin_monitor, drift_monitor
 from churnkit.streaming.movement_ingest import ingest_movements, movement_table
 from churnkit.streaming.segment_tracking import track_segments
 
+REFIT_MONTH = datetime.date(2020, 3, 1)
+
 
 def drift_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page-Hinkley alarms per model from the score log read as a stream."""
@@ -31,6 +36,14 @@ def drift_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ALARM_SCHEMA).parquet(alarms)
 
 
+def adwin_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every test of the models' adaptive error windows, and whether it raised an alarm, from the score log read as a stream."""
+    tests = run_path(spark, "adwin_monitor", "tests")
+    checkpoint = tests.rsplit("/", 1)[0] + "/checkpoint"
+    adwin_monitor(spark, tables_dir, current(spark, tables_dir), checkpoint, tests, file_glob="score_log.parquet")
+    return spark.read.schema(TEST_SCHEMA).parquet(tests)
+
+
 def ingest_transactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The movement table after ingesting the whole feed as a stream."""
     table = run_path(spark, "movements", "table")
@@ -50,7 +63,19 @@ def track_segments_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly segment shares and adapted centroids, month by month from the stored centroids."""
     centers = seg.centroid_matrix(tables.segment_centroids(spark, tables_dir))
     state = run_path(spark, "segment_tracking", "state")
-    return track_segments(spark, tracking_input(spark, tables_dir), centers, state)
+    return track_segments(spark, tracking_input(spark, tables_dir), centers, state).drop("refitted")
+
+
+def segment_drift_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a segment's share of arriving customers has moved for good."""
+    return share_alarms(track_segments_stream(spark, tables_dir))
+
+
+def segmentation_upkeep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment tracking that fits the centroids anew in March 2020, when the customer mix broke with the past."""
+    centers = seg.centroid_matrix(tables.segment_centroids(spark, tables_dir))
+    state = run_path(spark, "segmentation_upkeep", "state")
+    return track_segments(spark, tracking_input(spark, tables_dir), centers, state, refit_when=lambda month, _: month == REFIT_MONTH)
 
 
 def validate_score_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,14 +30,14 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit.operators import evaluation
 from churnkit.operators import models as mdl
 from churnkit.operators import segments as seg
 from churnkit.operators.customers import MODEL_FEATURES, customer_features
-from churnkit.operators.drift import perturb_abrupt
+from churnkit.operators.drift import adwin_alarms, grade_scenarios, page_hinkley_alarms, perturb_abrupt, perturb_gradual
 from churnkit.operators.explain import mean_abs_importance, shap_values as tree_shap
 from churnkit.operators.neighbours import knn_join
 from churnkit.operators.panel import last_sequences, monthly_panel, panel_indicators
@@ -402,7 +402,6 @@ def perturb_abrupt_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def perturb_gradual_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows with noise ramping to 0.20 sd over a window from one third of the rows."""
-    from churnkit.operators.drift import perturb_gradual
     t = load(spark, tables_dir)
     return perturb_gradual(held_out_rows(t), Z, "customer_id")
 
@@ -423,6 +422,23 @@ def drift_robustness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("model_name", "before", "after", (F.col("before") - F.col("after")).alias("drop"), r.alias("r"))
 
 
+def drift_scenarios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each detector finds an abrupt and a gradual change of the test customers in the boosted model's errors."""
+    t = load(spark, tables_dir)
+    rows = held_out_rows(t)
+    parts = []
+    for scenario, perturb, share in (("abrupt", perturb_abrupt, 2), ("gradual", perturb_gradual, 3)):
+        scored = mdl.score_rows(t.boosted, perturb(rows, Z, "customer_id"), Z, scenario, keep=("seq", "exited"))
+        error = ((F.col("score") >= 0.5).cast("int") != F.col("exited")).cast("int")
+        parts.append(scored.select(F.col("model_name").alias("scenario"), "seq", error.alias("error"), F.lit(share).alias("share")))
+    errors = parts[0].union(parts[1])
+    # Both detectors and the grading read the scored rows.
+    errors = cut_lineage(errors.withColumn("change_at", F.floor(F.count(F.lit(1)).over(Window.partitionBy("scenario")) / F.col("share"))))
+    found = adwin_alarms(errors, "scenario", keep=()).withColumn("detector", F.lit("adwin")).union(
+        page_hinkley_alarms(errors, "scenario", keep=()).withColumn("detector", F.lit("page_hinkley")))
+    return grade_scenarios(errors, found)
+
+
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scaled training rows with synthetic churners added until the classes are equal."""
     z, _ = prepared(spark, tables_dir)

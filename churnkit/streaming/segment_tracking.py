@@ -14,19 +14,27 @@ expression, and only k rows of counts and sums come back. The state after each m
 is written as its own version, ``state/month=YYYY-MM-01``; a restart reads
 the newest version and continues with the following month, so a month
 that was already applied is never applied twice. Writing a version is the
-commit point: a month whose write did not finish is simply redone.
+commit point: a month whose write did not finish is simply redone, its refit
+included.
+
+The caller can set a condition on which the moved centroids of a month give
+way to k-means centroids of its batch, under the old segment numbers.
 """
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.operators.clustering import refit_centroids
 from churnkit.operators.segments import SEGMENT_FEATURES, nearest
 from churnkit.session import run_path
 
-STATE_SCHEMA = "segment int, n bigint, share_pct double, center array<double>"
+STATE_SCHEMA = "segment int, n bigint, share_pct double, center array<double>, refitted boolean"
 
 
 def _load_state(spark: SparkSession, state_path: str):
@@ -42,10 +50,13 @@ def _load_state(spark: SparkSession, state_path: str):
 
 
 def track_segments(spark: SparkSession, zrows: DataFrame, start_centers: dict[int, list[float]], state_path: str,
-                   alpha: float = 0.15, features=SEGMENT_FEATURES) -> DataFrame:
+                   alpha: float = 0.15, features=SEGMENT_FEATURES,
+                   refit_when: Callable[[datetime.date, dict[int, float]], bool] | None = None) -> DataFrame:
     """Process every month of ``zrows`` (``month`` plus ``z_<feature>`` columns) not yet in the state.
 
-    Returns the recorded history: one row per month and segment.
+    ``refit_when`` gets the month and each segment's share of its batch, and
+    says whether to refit. A batch with fewer different rows than segments is
+    never refitted. Returns the recorded history: one row per month and segment.
     """
     zcols = [f"z_{f}" for f in features]
     staged = run_path(spark, "segment_tracking", "input")
@@ -65,15 +76,19 @@ def track_segments(spark: SparkSession, zrows: DataFrame, start_centers: dict[in
                  .groupBy("_s").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in zcols]).collect())
         total = sum(r["n"] for r in stats)
         by_seg = {int(r["_s"]): r for r in stats}
-        out = []
+        shares = {s: 100.0 * by_seg[s]["n"] / total if s in by_seg else 0.0 for s in centers}
         for s, c in centers.items():
             r = by_seg.get(s)
-            n = int(r["n"]) if r else 0
-            if n:
-                c = [alpha * (r[z] / n) + (1.0 - alpha) * v for z, v in zip(zcols, c)]
-            centers[s] = c
-            out.append((s, n, 100.0 * n / total if total else 0.0, [float(v) for v in c]))
+            if r:
+                centers[s] = [alpha * (r[z] / r["n"]) + (1.0 - alpha) * v for z, v in zip(zcols, c)]
+        refitted = refit_when is not None and refit_when(month, shares)
+        if refitted:
+            batch = rows.where(F.col("month") == F.lit(month)).select(*zcols)
+            refitted = batch.distinct().limit(len(centers)).count() == len(centers)
+            if refitted:
+                centers = dict(sorted(refit_centroids(batch, centers, features).items()))
+        out = [(s, int(by_seg[s]["n"]) if s in by_seg else 0, shares[s], [float(v) for v in c], refitted) for s, c in centers.items()]
         version = spark.createDataFrame(out, STATE_SCHEMA)
         version.coalesce(1).write.mode("overwrite").parquet(f"{state_path.rstrip('/')}/month={month.isoformat()}")
     history = spark.read.parquet(state_path)
-    return history.select(F.to_date("month").alias("month"), "segment", "n", "share_pct", "center")
+    return history.select(F.to_date("month").alias("month"), "segment", "n", "share_pct", "center", "refitted")

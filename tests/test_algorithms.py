@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -190,3 +191,21 @@ def test_spearman_matches_pandas(spark):
     want = pdf.corr(method="spearman")
     for (a, b), v in got.items():
         assert math.isclose(v, want.loc[a, b], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_alarms_are_graded_by_their_distance_from_the_change(spark):
+    errors = spark.createDataFrame([(s, i, c) for s, c in (("a", 50), ("b", 33)) for i in range(100)], "scenario string, seq long, change_at long")
+    alarms = spark.createDataFrame([("a", "adwin", 45), ("a", "adwin", 56), ("a", "page_hinkley", 90)], "scenario string, detector string, seq long")
+    found = {tuple(r) for r in drift.grade_scenarios(errors, alarms).collect()}
+    assert found == {("a", "adwin", 100, 50, 5, 1, 1, 5), ("a", "page_hinkley", 100, 50, 5, 0, 1, 40),
+                     ("b", "adwin", 100, 33, 5, 0, 0, None), ("b", "page_hinkley", 100, 33, 5, 0, 0, None)}
+
+
+def test_share_alarms_follow_lasting_moves(spark):
+    """Made-up shares: up by 20 points from the sixth month on, steady, and down by 25 points."""
+    months = [datetime.date(2020 + k // 12, k % 12 + 1, 1) for k in range(12)]
+    shares = {0: [20.0] * 5 + [40.0] * 7, 1: [30.0] * 12, 2: [50.0] * 5 + [25.0] * 7}
+    rows = [(m, s, x) for s, values in shares.items() for m, x in zip(months, values)]
+    found = {(r["segment"], r["direction"], r["month"].month) for r in drift.share_alarms(spark.createDataFrame(rows, "month date, segment int, share_pct double")).collect()}
+    # Means after the change: 23.33 and 25.71, so the rises add up to 14.67, 26.95 and 37.45; the falls to 18.83 and 34.69.
+    assert found == {(0, "rise", 8), (2, "fall", 7)}

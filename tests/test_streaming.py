@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import math
 import os
 import shutil
 import tempfile
@@ -14,7 +16,7 @@ from churnkit.operators.customers import current_customers
 from churnkit.plans.streams import tracking_input
 from churnkit.session import run_path
 from churnkit.sources import tables
-from churnkit.streaming.drift_monitor import ALARM_SCHEMA, drift_monitor
+from churnkit.streaming.drift_monitor import ALARM_SCHEMA, TEST_SCHEMA, adwin_monitor, drift_monitor
 from churnkit.streaming.movement_ingest import ingest_movements, movement_table, tidy_movements
 from churnkit.streaming.segment_tracking import track_segments
 from comparison import tables_dir
@@ -57,6 +59,58 @@ def test_drift_monitor_restart_equals_batch(spark):
     assert got == want and len(want) > 0
 
 
+def _window_tests(errors):
+    """The adaptive window row by row: runs as (length, errors), and (seq, n, rate, alarm) every 32 rows."""
+    runs, found = [], []
+    for seq, error in enumerate(errors):
+        runs.append((1, error))
+        merged = True
+        while merged:
+            merged = False
+            for length in {x for x, _ in runs}:
+                same = [k for k, (x, _) in enumerate(runs) if x == length]
+                if len(same) == 6:
+                    a, b = same[:2]
+                    runs[a : b + 1] = [(2 * length, runs[a][1] + runs[b][1])]
+                    merged = True
+                    break
+        n, total = sum(x for x, _ in runs), sum(e for _, e in runs)
+        if n % 32 == 0:
+            rate, alarm, n0, e0 = total / n, False, 0, 0
+            for length, e in runs[:-1]:
+                n0, e0 = n0 + length, e0 + e
+                if min(n0, n - n0) >= 5:
+                    m, g = 1 / (n0 - 4) + 1 / (n - n0 - 4), math.log(2 * math.log(n) / 0.002)
+                    alarm |= abs(e0 / n0 - (total - e0) / (n - n0)) > math.sqrt(2 * m * rate * (1 - rate) * g) + 2 * m * g / 3
+            found.append((seq, n, round(rate, 12), alarm))
+            runs = [] if alarm else runs
+    return found
+
+
+def test_adaptive_window_restart_equals_row_by_row_tests(spark):
+    """Real scores, of which one model is made to fail from the middle of its log on."""
+    folder = tables_dir("sf0.01")
+    cur = current_customers(tables.bank_customers(spark, folder))
+    scores = tables.score_log(spark, folder)
+    late = (F.col("model_name") == "forest") & (F.col("run_date") >= "2023-09-30")
+    scores = scores.withColumn("score", F.when(late, 1 - F.col("score")).otherwise(F.col("score")))
+    feed, staged = tempfile.mkdtemp(prefix="churnkit-feed-"), tempfile.mkdtemp(prefix="churnkit-stage-")
+    _split_files(scores, F.struct("scored_at", "score_id"), 3, feed, "part")
+    base = run_path(spark, "test_adwin")
+    for delivered in ((1,), (2,), (3,), ()):
+        for b in delivered:
+            _deliver(feed, staged, "part", b)
+        adwin_monitor(spark, staged, cur, base + "/ckpt", base + "/tests", files_per_batch=1)
+    got = {}
+    for r in spark.read.schema(TEST_SCHEMA).parquet(base + "/tests").collect():
+        got.setdefault(r["model_name"], []).append((r["seq"], r["n"], round(r["error_rate"], 12), r["alarm"]))
+    errors = {}
+    for r in drift.error_stream(evaluation.labelled_scores(scores, cur)).orderBy("model_name", "seq").collect():
+        errors.setdefault(r["model_name"], []).append(r["error"])
+    assert {m: sorted(rows) for m, rows in got.items()} == {m: _window_tests(e) for m, e in errors.items()}
+    assert any(alarm for *_, alarm in got["forest"])
+
+
 def test_movement_ingest_restart_no_loss_no_repeat(spark):
     folder = tables_dir("odd")
     feed = tables.card_transactions(spark, folder)
@@ -92,3 +146,24 @@ def test_segment_tracking_restart_applies_each_month_once(spark):
     assert a == b
     shares = resumed.groupBy("month").agg(F.sum("share_pct").alias("s")).collect()
     assert all(abs(r["s"] - 100.0) < 1e-9 for r in shares)
+
+
+def test_segments_are_refitted_once_when_the_condition_holds(spark):
+    """Stopped before and after the refitted month."""
+    folder = tables_dir("sf0.1")
+    centers = seg.centroid_matrix(tables.segment_centroids(spark, folder))
+    rows = tracking_input(spark, folder).where("month BETWEEN '2020-01-01' AND '2020-05-01'").persist()
+    state, month = run_path(spark, "test_upkeep"), datetime.date(2020, 3, 1)
+    for last in ("2020-02-01", "2020-03-01", "2020-05-01"):
+        history = track_segments(spark, rows.where(F.col("month") <= last), centers, state, refit_when=lambda m, shares: m == month and sum(shares.values()) > 99)
+    found, plain = ({(r["month"], r["segment"]): r for r in h.collect()} for h in (history, track_segments(spark, rows, centers, run_path(spark, "test_upkeep_plain"))))
+    assert {m for (m, _), r in found.items() if r["refitted"]} == {month}
+    for key, r in plain.items():
+        if key[0] <= month:
+            assert (r["n"], r["share_pct"]) == (found[key]["n"], found[key]["share_pct"])
+        if key[0] < month:
+            assert r["center"] == found[key]["center"]
+    new = {s: r["center"] for (m, s), r in found.items() if m == month}
+    again = seg.assign_segment(rows.where(F.col("month") == F.lit(month)), new)
+    for r in seg.segment_means(again, [f"z_{f}" for f in seg.SEGMENT_FEATURES]).collect():
+        assert all(abs(r[f"z_{f}"] - c) < 1e-3 for f, c in zip(seg.SEGMENT_FEATURES, new[r["segment"]]))

@@ -76,6 +76,16 @@ def test_robustness_compares_the_same_rows(spark, folder, trained, monkeypatch):
     assert {r["model_name"] for r in found if r["before"] != r["after"]} & {"logistic", "forest", "boosted"}
 
 
+def test_scenarios_are_graded_by_their_own_errors(spark, folder, trained, monkeypatch):
+    monkeypatch.setattr(training, "load", lambda *_: trained)
+    found = {(r["scenario"], r["detector"]): r for r in training.drift_scenarios_job(spark, folder).collect()}
+    n = trained.rows.where("split = 'test'").count()
+    assert sorted(found) == [(s, d) for s in ("abrupt", "gradual") for d in ("adwin", "page_hinkley")]
+    for (scenario, _), r in found.items():
+        assert (r["rows"], r["change_at"], r["tolerance"]) == (n, n // (2 if scenario == "abrupt" else 3), max(3, n // 20))
+        assert (r["true_alarms"] > 0) == (r["delay"] is not None and r["delay"] <= r["tolerance"])
+
+
 def test_changed_tables_call_for_a_new_run(spark, folder, trained, monkeypatch):
     assert training.latest_run(spark, folder, SMALL) == trained.path
     rows = spark.read.parquet(tables.table_path(folder, "segment_centroids")).limit(0)
