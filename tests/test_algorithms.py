@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from churnkit.functions.ordering import running_total
 from churnkit.functions.stats import student_t_two_sided
 from churnkit.operators import drift, evaluation, explain
-from churnkit.operators.neighbours import knn_join
+from churnkit.operators.neighbours import deal_to_cells, knn_join
 from churnkit.operators.sampling import smote
 from churnkit.operators.sequence_model import LSTMNet, fit_sequence_model, score_sequences
 from churnkit.session import output_path
@@ -68,15 +69,28 @@ def test_bootstrap_close_to_independent_numpy_bootstrap(spark):
     assert abs(got["lo"] - lo) <= 0.5 + 0.3 * width and abs(got["hi"] - hi) <= 0.5 + 0.3 * width
 
 
-def test_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("rows, k, block_rows", [(150, 3, 40), (700, 5, 25), (6, 9, 4)])
+def test_knn_matches_brute_force(spark, rows, k, block_rows):
+    """Made-up points in clusters, a third of them in one place."""
     rng = np.random.default_rng(4)
-    pts = rng.normal(size=(150, 3))
-    df = spark.createDataFrame([(int(i), *map(float, p)) for i, p in enumerate(pts)], "id long, a double, b double, c double")
-    got = knn_join(df, df, ["a", "b", "c"], 3, exclude_self=True, block_rows=40).collect()
-    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    points = rng.normal(size=(rows, 3)) + 12.0 * rng.integers(0, 4, size=(rows, 3))
+    points[::3] = points[0] + rng.normal(scale=1e-3, size=points[::3].shape)
+    df = spark.createDataFrame([(int(i), *map(float, p)) for i, p in enumerate(points)], "id long, a double, b double, c double")
+    got = knn_join(df, df, ["a", "b", "c"], k, exclude_self=True, block_rows=block_rows).collect()
+    d = np.sqrt(((points[:, None, :] - points[None, :, :]) ** 2).sum(-1))
     np.fill_diagonal(d, np.inf)
-    want = {(i, r + 1): int(j) for i in range(150) for r, j in enumerate(np.argsort(d[i], kind="stable")[:3])}
+    want = {(i, r + 1): int(j) for i in range(rows) for r, j in enumerate(np.argsort(d[i], kind="stable")[: min(k, rows - 1)])}
     assert {(r["id"], r["rank"]): r["neighbour_id"] for r in got} == want
+    assert knn_join(df, df.limit(0), ["a", "b", "c"], k).count() == 0
+
+
+def test_most_cells_are_ruled_out_by_distance(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(4000, 3)) + 12.0 * rng.integers(0, 4, size=(4000, 3))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+    _, cells = deal_to_cells(df, 50)
+    limits = np.partition(np.linalg.norm(points[:200, None] - points[None], axis=2), 5)[:, 5]
+    assert len(cells.pivots) == 80 and cells.within(points[:200], limits).mean() < 0.1
 
 
 def test_smote_rows_lie_between_parent_and_neighbour(spark):
