@@ -6,7 +6,8 @@ that is a single-machine sort. ``running_total`` computes the same exact
 cumulative sums in three distributed steps:
 
 1. cut the ordering key of each group into ``buckets`` ranges at
-   approximate quantiles (one small row of cut points per group);
+   approximate quantiles (one small row of cut points per group), by default
+   as many as a shuffle has partitions;
 2. total each (group, bucket) and turn the totals into per-bucket offsets
    with a window over the small bucket table;
 3. run the cumulative window inside each (group, bucket) and add the
@@ -15,11 +16,8 @@ cumulative sums in three distributed steps:
 Equal keys always land in the same bucket, so the result equals the plain
 window for any data; the quantile cuts only balance the work.
 
-The bucketed plan costs a few extra stages. With ``buckets="auto"`` one
-cheap aggregation first measures the largest group: groups that fit one
-task comfortably (``plain_below`` rows) use the plain window, larger ones
-the bucketed plan. ``buckets=1`` always uses the plain window, for callers
-whose groups are many and small by construction.
+The plan is the same at every size. ``buckets=1`` is a plain window, for
+callers whose groups are many and small by construction.
 """
 
 from __future__ import annotations
@@ -28,11 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-PLAIN_BELOW = 2_000_000
-
-
-def running_total(df: DataFrame, group_cols, order_cols, value_cols, buckets="auto", prefix: str = "cum_",
-                  plain_below: int = PLAIN_BELOW) -> DataFrame:
+def running_total(df: DataFrame, group_cols, order_cols, value_cols, buckets: int | None = None,
+                  prefix: str = "cum_") -> DataFrame:
     """Add ``<prefix><v>`` = sum of ``v`` over the group's rows up to and including this row.
 
     Rows are ordered by ``order_cols`` (ascending); the caller makes the
@@ -42,9 +37,8 @@ def running_total(df: DataFrame, group_cols, order_cols, value_cols, buckets="au
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     value_cols = list(value_cols)
-    if buckets == "auto":
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).head()[0] or 0
-        buckets = 1 if largest < plain_below else 64
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if buckets <= 1:
         w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
         return df.select("*", *[F.sum(v).over(w).alias(f"{prefix}{v}") for v in value_cols])

@@ -30,13 +30,6 @@ def keyed_uniform(seed, tag: str, *keys) -> Column:
     return (h + F.lit(0.5)) / F.lit(TWO_POW_32)
 
 
-def keyed_uniform_fast(seed, tag: str, *keys) -> Column:
-    """A cheaper keyed uniform from ``xxhash64`` for draws no SQL needs to reproduce."""
-    cols = [F.lit(str(seed)), F.lit(tag)] + [k if isinstance(k, Column) else F.lit(k) for k in keys]
-    h = F.pmod(F.xxhash64(*cols), F.lit(4294967296)).cast("double")
-    return (h + F.lit(0.5)) / F.lit(TWO_POW_32)
-
-
 def keyed_normal(seed, tag: str, *keys) -> Column:
     """A standard normal draw by Box-Muller from two keyed uniforms."""
     u1 = keyed_uniform(seed, tag + ":a", *keys)

@@ -74,11 +74,12 @@ def monthly_churn_rate(current: DataFrame, txns: DataFrame, start: str = PANEL_S
 
 
 def churn_vs_macro(churn: DataFrame, monthly: DataFrame, series=SERIES) -> DataFrame:
-    """Least-squares fit of the monthly churn rate on each market series."""
+    """Least-squares fit of the monthly churn rate on each market series; one without usable months has n = 0."""
     joined = churn.select("month", "churn_rate").join(monthly, "month")
     stack = ", ".join(f"'{s}', `{s}`" for s in series)
     long = joined.selectExpr("churn_rate", f"stack({len(series)}, {stack}) AS (series, value)")
-    return least_squares(long, "value", "churn_rate", by=["series"])
+    names = churn.sparkSession.createDataFrame([(s,) for s in series], "series string")
+    return names.join(least_squares(long, "value", "churn_rate", by=["series"]), "series", "left").fillna(0, ["n"])
 
 
 def volatility_churn_index(monthly: DataFrame, base_rate: DataFrame, col: str = "volatility", shift: float = 0.03,

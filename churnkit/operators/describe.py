@@ -58,7 +58,8 @@ def class_histogram(df: DataFrame, variables=HISTOGRAM_VARIABLES, label: str = "
     ).withColumn("w", (F.col("hi0") - F.col("lo0")) / F.lit(float(bins)))
     edge = lambda i: F.when(i >= bins, F.col("hi0")).otherwise(F.col("lo0") + i * F.col("w"))
     guess = F.least(F.greatest(F.floor((F.col("x") - F.col("lo0")) / F.col("w")), F.lit(0)), F.lit(bins - 1)).cast("int")
-    placed = long.join(ranges, ["variable", label]).withColumn("_g", guess)
+    # One row for each variable and class.
+    placed = long.join(F.broadcast(ranges), ["variable", label]).withColumn("_g", guess)
     # Correct the arithmetic guess against the exact edges that are reported.
     placed = placed.withColumn(
         "bin",

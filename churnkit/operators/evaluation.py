@@ -14,13 +14,16 @@ by a single task.
 
 from __future__ import annotations
 
+import zlib
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnkit.functions.ordering import running_total
-from churnkit.functions.random import keyed_uniform_fast
 from churnkit.functions.stats import z_two_sided_p
 
 
@@ -48,10 +51,10 @@ def _counts_with_totals(counts: DataFrame, group_cols) -> DataFrame:
     return cum.join(totals, list(group_cols)) if group_cols else cum.crossJoin(F.broadcast(totals))
 
 
-def auc_from_counts(counts: DataFrame, group_cols, buckets="auto") -> DataFrame:
+def auc_from_counts(counts: DataFrame, group_cols) -> DataFrame:
     """Exact AUC with ties as one half, from :func:`score_counts` rows."""
     group_cols = list(group_cols)
-    cum = running_total(counts, group_cols, ["score"], ["neg"], buckets=buckets)
+    cum = running_total(counts, group_cols, ["score"], ["neg"])
     part = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.lit(0.5) * F.col("neg"))
     out = cum.groupBy(*group_cols).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(part).alias("_u")
@@ -183,47 +186,49 @@ def delong_test(pairs: DataFrame, by=("run_date",), alpha: float = 0.001) -> Dat
     return out.withColumn("significant", F.col("p_value") < F.lit(alpha))
 
 
-def bootstrap_auc_gap(pairs: DataFrame, by=("run_date",), replicates: int = 2000, seed: int = 42) -> DataFrame:
+#: Replicates drawn by one task.
+REPLICATE_BLOCK = 50
+
+
+def bootstrap_auc_gap(pairs: DataFrame, by=("run_date",), replicates: int = 2000, seed: int = 42, decimals: int = 3) -> DataFrame:
     """Class-stratified bootstrap of ``100 * (AUC(a) - AUC(b))`` on paired rows.
 
     Each replicate draws ``n_c`` rows with replacement from each class c of
-    size ``n_c``, the same rows for both models. Rows are numbered within
-    class (exact running count), every row spawns one draw per replicate,
-    draws are counted per drawn index and joined back as weights, and the
-    weighted AUC of each (group, replicate, model) comes from weighted class
-    counts per distinct score. Work is rows x replicates, spread over all
-    tasks; no class or replicate is handled by one task.
+    size ``n_c``, the same rows for both models. Rows of one class with equal
+    scores are interchangeable, so they first collapse to one row with a
+    count; scores have ``decimals`` places, which bounds the number of such
+    rows whatever the size of the table. A replicate is then a multinomial
+    draw over the counts. Blocks of replicates are spread over the tasks.
     """
     by = list(by)
-    cls = by + ["label"]
-    base = pairs.withColumn("one", F.lit(1).cast("long"))
-    # The numbered pairs are read three times below; keep them rather than recompute their lineage.
-    indexed = running_total(base, cls, ["customer_id"], ["one"]).select(
-        *cls, (F.col("cum_one") - 1).alias("idx"), "score_a", "score_b"
-    ).persist()
-    sizes = indexed.groupBy(*cls).agg(F.count(F.lit(1)).alias("n_c"))
-    with_n = indexed.join(sizes, cls)
-    draws = with_n.select(*cls, "n_c", "idx", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
-    draws = draws.select(
-        *cls, "rep",
-        F.floor(keyed_uniform_fast(seed, "bootstrap", *[F.col(c) for c in cls], F.col("rep"), F.col("idx"))
-                * F.col("n_c")).cast("long").alias("idx"),
-    )
-    weights = draws.groupBy(*cls, "rep", "idx").agg(F.count(F.lit(1)).alias("w"))
-    drawn = weights.join(indexed, cls + ["idx"])
-    long = drawn.select(*by, "rep", "label", "w", F.lit("a").alias("_m"), F.col("score_a").alias("score")).unionByName(
-        drawn.select(*by, "rep", "label", "w", F.lit("b").alias("_m"), F.col("score_b").alias("score"))
-    )
-    grp = by + ["rep", "_m"]
-    counts = long.groupBy(*grp, "score").agg(
-        F.sum(F.when(F.col("label") == 1, F.col("w")).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col("label") == 0, F.col("w")).otherwise(0)).alias("neg"),
-    )
-    # One group per (run, replicate, model): many small groups, so plain windows spread the work.
-    auc = auc_from_counts(counts, grp, buckets=1)
-    gap = auc.groupBy(*by, "rep").agg(
-        (F.lit(100.0) * (F.sum(F.when(F.col("_m") == "a", F.col("auc"))) - F.sum(F.when(F.col("_m") == "b", F.col("auc"))))).alias("gap")
-    )
+    scores = [F.round(c, decimals).alias(c) for c in ("score_a", "score_b")]
+    counted = pairs.select(*by, "label", *scores).groupBy(*by, "label", "score_a", "score_b").agg(F.count(F.lit(1)).alias("n"))
+    blocks = -(-replicates // REPLICATE_BLOCK)
+    dealt = counted.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def draw(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["label", "score_a", "score_b"])
+        block = int(cells["block"].iloc[0])
+        size = min(REPLICATE_BLOCK, replicates - block * REPLICATE_BLOCK)
+        group = cells[by].iloc[[0] * size].reset_index(drop=True)
+        classes = [np.flatnonzero(cells["label"] == c) for c in (0, 1)]
+        counts = [cells["n"].to_numpy()[c] for c in classes]
+        if not (len(classes[0]) and len(classes[1])):
+            return group.assign(gap=np.nan)
+        ranks = [np.unique(cells[c], return_inverse=True)[1] for c in ("score_a", "score_b")]
+        rng = np.random.default_rng([seed, block, zlib.crc32(str(cells[by].iloc[0].tolist()).encode())])
+        gaps = []
+        for _ in range(size):
+            drawn = [rng.multinomial(n.sum(), n / n.sum()) for n in counts]
+            wins = []
+            for rank in ranks:
+                negatives, positives = (np.bincount(rank[c], w, rank.max() + 1) for c, w in zip(classes, drawn))
+                wins.append((positives * (np.cumsum(negatives) - negatives / 2)).sum())
+            gaps.append(100.0 * (wins[0] - wins[1]) / (counts[0].sum() * counts[1].sum()))
+        return group.assign(gap=gaps)
+
+    schema = T.StructType([*(pairs.schema[c] for c in by), T.StructField("gap", T.DoubleType())])
+    gap = dealt.groupBy(*by, "block").applyInPandas(draw, schema).withColumn("gap", F.nanvl("gap", F.lit(None).cast("double")))
     return gap.groupBy(*by).agg(
         F.count(F.lit(1)).alias("replicates"),
         F.percentile(F.col("gap"), F.lit(0.025)).alias("lo"),

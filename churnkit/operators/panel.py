@@ -31,8 +31,10 @@ SEQUENCE_FEATURES = (
 
 def monthly_movements(txns: DataFrame, start: str = PANEL_START, end: str = PANEL_END) -> DataFrame:
     """Per customer and month: debit spend and the count of distinct movements."""
-    moves = distinct_movements(txns).withColumn("month", utc_month(F.col("booked_at")))
-    moves = moves.where(F.col("month").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    # Copies of a movement are booked at the same time, so those outside the span go before the shuffle.
+    booked = F.col("booked_at")
+    inside = txns.where((booked >= F.lit(start).cast("timestamp")) & (booked < F.add_months(F.lit(end).cast("date"), 1).cast("timestamp")))
+    moves = distinct_movements(inside).withColumn("month", utc_month(booked))
     return moves.groupBy("customer_id", "month").agg(
         F.sum(F.when(F.col("amount") < 0, -F.col("amount")).otherwise(F.lit(0.0))).alias("spend"),
         F.count(F.lit(1)).alias("movements"),
@@ -112,3 +114,10 @@ def last_sequences(indicators: DataFrame, features=SEQUENCE_FEATURES, steps: int
     seq = F.transform("_steps", lambda s: s["v"])
     pad = F.array_repeat(F.array(*[F.lit(0.0)] * len(features)), F.lit(steps) - F.size("_steps"))
     return grouped.select("customer_id", F.concat(pad, seq).alias("sequence"), "last_month")
+
+
+def attach_sequences(rows: DataFrame, sequences: DataFrame, steps: int = 12, features: int = len(SEQUENCE_FEATURES)) -> DataFrame:
+    """``rows`` with each customer's ``sequence``; all zeros for customers without a panel."""
+    nothing = F.array_repeat(F.array_repeat(F.lit(0.0), features), steps)
+    joined = rows.join(sequences.select("customer_id", "sequence"), "customer_id", "left")
+    return joined.withColumn("sequence", F.coalesce("sequence", nothing))

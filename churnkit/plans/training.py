@@ -40,7 +40,7 @@ from churnkit.operators.customers import MODEL_FEATURES, customer_features
 from churnkit.operators.drift import adwin_alarms, grade_scenarios, page_hinkley_alarms, perturb_abrupt, perturb_gradual
 from churnkit.operators.explain import mean_abs_importance, shap_values as tree_shap
 from churnkit.operators.neighbours import knn_join
-from churnkit.operators.panel import last_sequences, monthly_panel, panel_indicators
+from churnkit.operators.panel import attach_sequences, last_sequences, monthly_panel, panel_indicators
 from churnkit.operators.sampling import apply_standardizer, fit_standardizer, smote, stratified_split, unstandardize
 from churnkit.operators.sequence_model import fit_sequence_model as train_lstm, normalize_sequences, score_sequences
 from churnkit.plans.inputs import current
@@ -102,9 +102,9 @@ def inherit_sequences(train: DataFrame, seqs: DataFrame) -> DataFrame:
     real = train.where(~F.col("is_synthetic"))
     synth = train.where(F.col("is_synthetic"))
     donors = knn_join(synth, real, Z, 1, left_id="customer_id", right_id="customer_id")
-    donor_seq = donors.select("customer_id", F.col("neighbour_id").alias("donor_id")).join(
-        seqs.select(F.col("customer_id").alias("donor_id"), "sequence"), "donor_id")
-    own = real.select("customer_id").join(seqs, "customer_id")
+    donated = donors.select(F.col("customer_id").alias("heir"), F.col("neighbour_id").alias("customer_id"))
+    donor_seq = attach_sequences(donated, seqs).select(F.col("heir").alias("customer_id"), "sequence")
+    own = attach_sequences(real.select("customer_id"), seqs)
     return own.unionByName(donor_seq.select("customer_id", "sequence"))
 
 
@@ -204,7 +204,7 @@ class Trained:
     def sequence_scores(self, rows: DataFrame, seqs: DataFrame) -> DataFrame:
         """Routed sequence-expert score of each row (global LSTM when no expert is routed)."""
         route = {int(r["segment"]): r["expert_segment"] for r in self.routing if r["kind"] == "sequence"}
-        with_seq = rows.select("customer_id", "split", "exited", "segment").join(seqs, "customer_id")
+        with_seq = attach_sequences(rows.select("customer_id", "split", "exited", "segment"), seqs)
         normed = _normalize_like(with_seq, self.train_sequences)
         parts = []
         for expert in set(route.values()) | {None}:
@@ -306,7 +306,7 @@ def score_sequences_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability of every customer from its sequence (global LSTM)."""
     t = load(spark, tables_dir)
     seqs = sequences(spark, tables_dir)
-    rows = t.rows.select("customer_id", "split", "exited").join(seqs, "customer_id")
+    rows = attach_sequences(t.rows.select("customer_id", "split", "exited"), seqs)
     normed = _normalize_like(rows, t.train_sequences)
     return score_sequences(normed, t.lstm, keep=("customer_id", "split", "exited"))
 
@@ -325,7 +325,7 @@ def expert_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of each tree and sequence expert on its segment's validation rows, or on all of them without local validation."""
     t = load(spark, tables_dir)
     rows = _segmented(t, spark, tables_dir).where(F.col("split") == "validation")
-    normed = _normalize_like(rows.join(sequences(spark, tables_dir), "customer_id"), t.train_sequences)
+    normed = _normalize_like(attach_sequences(rows, sequences(spark, tables_dir)), t.train_sequences)
     local = {r["segment"]: bool(r["local_val_ok"]) for r in spark.read.parquet(f"{t.path}/eligibility").collect()}
     out = spark.createDataFrame([], "kind string, segment int, local boolean, label int, score double")
     for kind, experts, source in (("tree", t.experts, rows), ("sequence", t.seq_experts, normed)):
@@ -457,5 +457,5 @@ def normalize_sequences_query(spark: SparkSession, tables_dir: str) -> DataFrame
     z, _ = prepared(spark, tables_dir)
     train = smote(z.where(F.col("split") == "train"), Z)
     fit_rows = inherit_sequences(train, sequences(spark, tables_dir))
-    rows = z.select("customer_id", "split", "exited").join(sequences(spark, tables_dir), "customer_id")
+    rows = attach_sequences(z.select("customer_id", "split", "exited"), sequences(spark, tables_dir))
     return _normalize_like(rows, fit_rows)
