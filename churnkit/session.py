@@ -74,9 +74,15 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+#: Rows with long texts or lists reach Python workers in batches of bounded size, not only of bounded number.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def prepare(spark: SparkSession) -> None:
-    """Session settings every job relies on: UTC months and the package on executors."""
+    """Session settings every job relies on: UTC months, small Arrow batches and the package on executors."""
     pin_utc(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(16 << 20))
     ship_package(spark)
 
 
