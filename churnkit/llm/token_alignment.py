@@ -31,8 +31,8 @@ from churnkit.session import run_path
 #: Tokens of both lists that are merged as one row.
 WORK = 1 << 16
 #: Tokens laid end to end at once.
-BLOCK_TOKENS = 1 << 20
-CACHE_WORDS = 400_000
+BLOCK_TOKENS = 1 << 18
+CACHE_WORDS = 200_000
 #: Texts whose new words are tokenised together.
 TEXTS = 200
 _word = re.compile(r"(?<=\S) (?=\S)")
