@@ -7,7 +7,8 @@ follows the linear grouping scheme: the long pieces, sorted, fall into groups
 of equal size, each rounded up to its longest piece; a linear program over
 the ways to fill a sequence with those few sizes says how often each way is
 used; real pieces take the places of the rounded ones; what is left over and
-all short pieces go to the sequence they fit best. Spark then numbers the
+all short pieces go to the sequence they fit best. If putting all pieces where
+they fit best takes fewer sequences, that plan is used. Spark then numbers the
 pieces of each length and looks up their places.
 """
 
@@ -264,7 +265,12 @@ def plan_packing(counts: dict[int, int], capacity: int, groups: int = GROUPS) ->
             times -= alike
     for n, count in left.items():
         plan.best_fit(n, count)
-    return plan.rows
+
+    # Where lengths are spread evenly, rounding can cost more than it saves.
+    plain = Plan(capacity)
+    for n, count in sorted(counts.items(), reverse=True):
+        plain.best_fit(n, count)
+    return min(plan, plain, key=lambda p: p.next).rows
 
 
 def pack_documents(

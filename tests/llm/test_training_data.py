@@ -1,6 +1,7 @@
 """Mixing, packing and chat formatting."""
 
-from collections import defaultdict
+import bisect
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -128,3 +129,22 @@ def test_preferences_share_their_longest_prefix(spark):
     assert whole[4] == ["", say("user", "only") + say("assistant", "one"), "", ["one<|end|>"]]
     assert whole[5][0].count("<|end|>") == 200 and whole[5][1:3] == [say("user", "chosen"), say("user", "rejected")]
     assert sum(r.pair_id == 5 for r in rows) == 200 // BLOCK_TURNS + 1
+
+
+@pytest.mark.parametrize("shortest, longest", [(1, 2048), (600, 1100), (1, 300)])
+def test_plans_need_no_more_sequences_than_best_fit(shortest, longest):
+    """Against putting one made-up piece after the other, longest first, where it leaves the least room."""
+    lengths = sorted(np.random.default_rng(3).integers(shortest, longest + 1, 8000).tolist(), reverse=True)
+    rooms, needed = [], 0
+    for n in lengths:
+        k = bisect.bisect_left(rooms, n)
+        needed += k == len(rooms)
+        room = rooms.pop(k) if k < len(rooms) else 2048
+        bisect.insort(rooms, room - n)
+    filled, placed = Counter(), Counter()
+    for length, _, many, sequence, offset in plan_packing(Counter(lengths), 2048):
+        placed[length] += many
+        for s in range(sequence, sequence + many):
+            assert filled[s] == offset
+            filled[s] += length
+    assert placed == Counter(lengths) and max(filled.values()) <= 2048 and len(filled) <= needed
