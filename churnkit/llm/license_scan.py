@@ -6,6 +6,9 @@ frequent over the whole corpus. A block that contains enough of them must
 have one of the first few, so only blocks with such a word are looked at, and
 of those only the ones that hold enough words of the notice at all and could
 still reach the threshold from where their first word stands in the order.
+
+Some notices consist of another one's words and a few more, such as LESSER.
+Those few decide which of the two a block is.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ NOTICES = [
     ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "mit"),
     ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
     ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license", "lgpl"),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license", "agpl"),
     ("under the terms of the gnu lesser general public license", "lgpl"),
     ("under the terms of the gnu affero general public license", "agpl"),
     ("subject to the terms of the mozilla public license v 2 0", "mpl"),
@@ -50,12 +55,23 @@ def word_hashes(text: str) -> np.ndarray:
 
 @dataclass
 class Notice:
-    """A notice's distinct words from rare to frequent; blocks of twice its length overlap by half."""
+    """A notice's distinct words from rare to frequent; blocks of twice its length overlap by half.
+
+    ``required`` are the words it has beyond notices of other labels whose
+    words it all has. ``barred`` are, for each notice of another label that has
+    all of its words, the words beyond them.
+    """
 
     label: str
     words: np.ndarray
     length: int
     needed: int
+    required: np.ndarray
+    barred: list[np.ndarray]
+
+    def told_apart(self, block: np.ndarray) -> bool:
+        """Whether a block of words is this notice, not a shorter or longer form of another label."""
+        return bool(np.isin(self.required, block).all()) and not any(np.isin(more, block).all() for more in self.barred)
 
     @property
     def first(self) -> np.ndarray:
@@ -63,11 +79,16 @@ class Notice:
 
 
 def ordered_notices(frequency: dict[int, int], notices: list[tuple[str, str]], containment: float) -> list[Notice]:
+    hashed = [(word_hashes(text), label) for text, label in notices]
+    sets = [(set(words.tolist()), label) for words, label in hashed]
+    as_array = lambda words: np.array(sorted(words), np.uint64)
     result = []
-    for text, label in notices:
-        words = word_hashes(text)
-        distinct = sorted(set(words.tolist()), key=lambda w: (frequency.get(w, 0), w))
-        result.append(Notice(label, np.array(distinct, np.uint64), len(words), int(np.ceil(containment * len(distinct) - 1e-9))))
+    for (words, label), (own, _) in zip(hashed, sets):
+        distinct = sorted(own, key=lambda w: (frequency.get(w, 0), w))
+        needed = int(np.ceil(containment * len(distinct) - 1e-9))
+        required = set().union(*(own - other for other, name in sets if name != label and other < own))
+        barred = [as_array(other - own) for other, name in sets if name != label and own < other]
+        result.append(Notice(label, np.array(distinct, np.uint64), len(words), needed, as_array(required), barred))
     return result
 
 
@@ -83,8 +104,10 @@ def matching_blocks(words: np.ndarray, notice: Notice) -> float:
         if high - low < notice.needed:
             continue
         held = np.isin(notice.words, words[places[low:high]])
-        if len(held) - int(held.argmax()) >= notice.needed:
-            best = max(best, int(held.sum()))
+        if len(held) - int(held.argmax()) < notice.needed or held.sum() <= best:
+            continue
+        if notice.told_apart(words[max(0, block * notice.length) : (block + 2) * notice.length]):
+            best = int(held.sum())
     return best / len(notice.words) if best >= notice.needed else 0.0
 
 

@@ -1,9 +1,12 @@
 """Judges URLs: by rules for hosts and paths, else by what labelled pages have taught.
 
 FP-growth finds combinations of URL parts that nearly always belong to
-pages labelled bad. Each combination is listed under its rarest part; a URL
-is held against the combinations listed under its own parts only. URLs that
-consist of the same parts are judged once, however many there are.
+pages labelled bad. Parts that stand on exactly the same labelled pages are
+mined as one item, and a URL with any of them has that item: the rules find
+the same URLs, but a long URL on many pages does not give a rule for every
+selection of its parts. Each combination is listed under its rarest item; a
+URL is held against the combinations listed under its own items only. URLs
+that consist of the same parts are judged once, however many there are.
 """
 
 from __future__ import annotations
@@ -63,21 +66,54 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(words, lambda x: x.rlike(r"=.*\p{L}"))))
 
 
-def learned_combinations(pages: DataFrame) -> DataFrame:
-    """Combinations of tokens of bad pages, each with its rarest token as ``token``.
+def shared_items(pages: DataFrame, support: float) -> DataFrame:
+    """Each token on at least ``support`` of the pages, with the first of the tokens that occur on exactly the same ones as ``item``."""
+    kinds = pages.groupBy("tokens").agg(F.count(F.lit(1)).alias("n"))
+    names = [F.bit_xor(F.xxhash64("tokens", F.lit(k))).alias(f"name{k}") for k in range(2)]
+    found = kinds.withColumn("token", F.explode("tokens")).groupBy("token").agg(F.sum("n").alias("n"), *names)
+    same = found.filter(F.col("n") >= support * pages.count()).groupBy("n", "name0", "name1").agg(F.collect_list("token").alias("tokens"))
+    return same.select(F.explode("tokens").alias("token"), F.array_min("tokens").alias("item"))
 
-    ``pages`` has tokens and bad, one row for each labelled page.
+
+def with_items(kinds: DataFrame, items: DataFrame) -> DataFrame:
+    """Adds the distinct items of each list of tokens; lists without any are left out."""
+    listed = kinds.withColumn("token", F.explode("tokens")).join(items, "token")
+    return listed.groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("items"))
+
+
+def learned_combinations(pages: DataFrame, support: float) -> DataFrame:
+    """Combinations of items of bad pages, each with its rarest item as ``item``.
+
+    ``pages`` has items (null: none) and bad, one row for each labelled page.
     """
+    own = F.coalesce("items", F.array().cast("array<string>"))
+    items = pages.select(F.when(F.col("bad"), F.array_append(own, F.lit(BAD))).otherwise(own).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(items)
+    rules = model.associationRules.filter(F.col("consequent")[0] == BAD).select("antecedent", "confidence")
+    frequency = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    listed = rules.withColumn("item", F.explode("antecedent")).join(frequency, "item")
+    return listed.groupBy("antecedent", "confidence").agg(F.min(F.struct("freq", "item")).alias("rarest")).select("rarest.item", "antecedent", "confidence")
+
+
+def learned_blocks(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The lists of tokens among ``rows`` that hold a learned combination, with the highest confidence."""
+    pages = cut_lineage(rows.select("id", "tokens").join(known, "id"))
     n = pages.count()
     support = max(MIN_SUPPORT, MIN_PAGES / max(n, 1))
     if support > 1:
-        return pages.sparkSession.createDataFrame([], "token string, antecedent array<string>, confidence double")
-    items = pages.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(items)
-    rules = model.associationRules.filter(F.col("consequent")[0] == BAD).select("antecedent", "confidence")
-    frequency = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    listed = rules.withColumn("token", F.explode("antecedent")).join(frequency, "token")
-    return listed.groupBy("antecedent", "confidence").agg(F.min(F.struct("freq", "token")).alias("rarest")).select("rarest.token", "antecedent", "confidence")
+        return rows.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
+    items = cut_lineage(shared_items(pages, support))
+    labelled = pages.join(with_items(pages.select("tokens").distinct(), items), "tokens", "left")
+    combinations = learned_combinations(labelled, support)
+    matches = (
+        with_items(rows.select("tokens").distinct(), items)
+        .withColumn("item", F.explode("items"))
+        .join(combinations, "item")
+        .filter(F.size(F.array_except("antecedent", "items")) == 0)
+        .groupBy("tokens")
+        .agg(F.max("confidence").alias("confidence"))
+    )
+    return cut_lineage(matches)
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -92,17 +128,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, id_col: str = "page_id", url
     """
     rows = with_parts(pages.select(pages[id_col].alias("id"), pages[url_col].alias("url")), "url").withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     known = labels.filter(F.col(id_col).isNotNull() & F.col("bad").isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max("bad").alias("bad"))
-    combinations = learned_combinations(rows.select("id", "tokens").join(known, "id"))
-
-    kinds = rows.select("tokens").distinct()
-    matches = (
-        kinds.withColumn("token", F.explode("tokens"))
-        .join(combinations, "token")
-        .filter(F.size(F.array_except("antecedent", "tokens")) == 0)
-        .groupBy("tokens")
-        .agg(F.max("confidence").alias("confidence"))
-    )
-    matches = cut_lineage(matches)
+    matches = learned_blocks(rows, known)
 
     by_length = sorted(rules, key=lambda r: -len(r.host + r.path))
     host, path = F.col("host"), F.col("path")

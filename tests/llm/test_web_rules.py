@@ -23,9 +23,13 @@ def plain_scan(text):
                 score = 1.0
     for notice, label in NOTICES:
         parts = notice.split()
+        rivals = [set(other.split()) for other, name in NOTICES if name != label]
         for block in range(-1, len(words) // len(parts) + 1):
-            share = len(set(parts) & set(words[max(0, block * len(parts)) : (block + 2) * len(parts)])) / len(set(parts))
-            if share >= CONTAINMENT - 1e-9:
+            held = set(words[max(0, block * len(parts)) : (block + 2) * len(parts)])
+            share = len(set(parts) & held) / len(set(parts))
+            longer = any(set(parts) < r and r - set(parts) <= held for r in rivals)
+            shorter = any(r < set(parts) and not set(parts) - r <= held for r in rivals)
+            if share >= CONTAINMENT - 1e-9 and not longer and not shorter:
                 labels.add(label)
                 score = max(score, share)
     join = lambda x: ",".join(sorted(x))
@@ -44,6 +48,13 @@ def test_licenses_match_brute_force(spark, documents):
     assert scan_licenses(documents([])).count() == 0
 
 
+def test_similar_licenses_are_told_apart(documents):
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    texts = [notice.format(x) for x in ("", "Lesser ", "Affero ")] + ["This library" + notice.format("Lesser ")[12:], "licensed under a CC-BY-SA 4.0"]
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(list(enumerate(texts)))).collect()}
+    assert found == {0: "gpl", 1: "lgpl", 2: "agpl", 3: "lgpl", 4: "cc-by,cc-by-sa"}
+
+
 URLS = {
     None: ("", "", None, "allow"),
     "example.net/en/": ("", "", None, "allow"),
@@ -70,3 +81,14 @@ def test_rules_and_learned_combinations(documents):
         assert tuple(found[1000 + k])[1:5] == want
     plain = judge_urls(rows, labels.limit(0)).filter("page_id < 1000 and verdict = 'block'")
     assert plain.count() == 0 and judge_urls(rows.limit(0), labels).count() == 0
+
+
+def test_a_long_url_on_many_pages_is_learned_as_one_item(documents):
+    """Made-up labels: 60 bad pages share a URL of 30 words; other URLs with one of them are bad too."""
+    words = ["word" + "abcdefghijklmnopqrstuvwxyz"[k % 26] * (1 + k // 26) for k in range(30)]
+    pages = [(k, "http://pills.com/" + "/".join(words)) for k in range(60)] + [(100 + k, f"http://shop.com/{prose(k, 2)}") for k in range(60)]
+    labels = documents([(k, k < 100) for k, _ in pages], "page_id long, bad boolean")
+    new = [(1000, f"http://new.com/{words[7]}"), (1001, "http://new.com/other"), (1002, "http://pills.com"), (1003, "http://shop.com/word")]
+    found = {r.page_id: r.verdict for r in judge_urls(documents([*pages, *new], "page_id long, url string"), labels).collect()}
+    assert [found[k] for k, _ in new] == ["block", "allow", "block", "allow"]
+    assert all(found[k] == ("block" if k < 100 else "allow") for k, _ in pages)
