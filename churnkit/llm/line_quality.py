@@ -85,11 +85,13 @@ class Chains:
         self.order = np.lexsort((np.repeat(rank, lengths), position))
         self.at = np.concatenate([[0], np.cumsum(np.bincount(position))]).tolist()
 
-    def marginals(self, emission: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, emission: np.ndarray, transition: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """P(good) of every line, and expected counts of the four transitions.
 
-        ``emission`` is each line's log odds of being good by itself.
+        ``emission`` is each line's log odds of being good by itself. A
+        transition counts by the ``weight`` of the line it leads to, else once.
         """
+        weight = np.ones(len(emission)) if weight is None else weight[self.order]
         good = sigmoid(emission[self.order])
         local = np.column_stack([1 - good, good]) + 1e-12
         weights = np.exp(transition - transition.max())
@@ -102,7 +104,7 @@ class Chains:
             later = local[b:c] * back[b:c]
             own = later @ weights.T
             joint = ahead[a : a + c - b, :, None] * weights * later[:, None, :]
-            pairs += (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+            pairs += (joint * (weight[b:c] / joint.sum((1, 2)))[:, None, None]).sum(0)
             back[a : a + c - b] = own / own.sum(1, keepdims=True)
         both = ahead * back
         result = np.empty(len(local))
@@ -143,10 +145,9 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stays = np.array([(share * (labels == k) * (sizes - 1) / sizes).sum() for k in (0, 1)])
         chains, steps = Chains(first), Adam(WIDTH + 4, 0.05)
         for _ in range(ROUNDS):
-            marginal, pairs = chains.marginals(lines @ emit, transition)
+            marginal, pairs = chains.marginals(lines @ emit, transition, importance)
             slopes = lines.T @ (importance * (marginal - truth)) + 1e-4 * emit
-            expected = pairs / max(pairs.sum(), 1) * stays.sum()
-            move = steps.move(np.append(slopes, (expected - np.diag(stays) + 1e-2 * transition).ravel()))
+            move = steps.move(np.append(slopes, (pairs - np.diag(stays) + 1e-2 * transition).ravel()))
             emit, transition = emit + move[:-4], transition + move[-4:].reshape(2, 2)
         scores = document_scores(chains.marginals(lines @ emit, transition)[0], weight, first)
         slope, offset = calibration(scores, labels)
