@@ -10,8 +10,8 @@ Neighbouring chunks form spans, each just long enough to go. Spans that occur
 more than once anywhere in the table stay where they occur first, by document
 id, and go elsewhere. So at least 27 words go of any repeated passage of over
 50 words, and all but up to SPREAD words at each edge of longer ones; edges
-where a line or a sentence starts or ends go too. Spark groups spans by 80
-bits of two hashes.
+where a line or a sentence starts or ends go too. Hashes only tell which
+spans may be repeated; the bytes of those decide.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from churnkit.llm.texts import Texts, in_blocks, mix, running_hash
+from churnkit.llm.texts import Texts, in_blocks, mix
 from churnkit.session import cut_lineage
 
 #: A span can go if it has LONG words, or MIN_WORDS in several whole lines or sentences.
@@ -66,24 +66,23 @@ class Chunks:
     """Where texts are cut, and the spans between cuts that may go.
 
     ``cuts`` has the word that starts each chunk, ``starts`` its first byte,
-    ``first_cut`` each text's first cut. Spans reach from the cut ``first`` to
-    the cut ``last``; ``first_span`` has each text's first one. A text with
-    words is also cut where it ends. Two hashes name a span by its bytes and
-    by its words.
+    ``ends`` the end of the word before it, ``first_cut`` each text's first
+    cut. Spans reach from the cut ``first`` to the cut ``last``; ``first_span``
+    has each text's first one. A text with words is also cut where it ends.
     """
 
     cuts: np.ndarray
     starts: np.ndarray
+    ends: np.ndarray
     first_cut: np.ndarray
     first: np.ndarray
     last: np.ndarray
     first_span: np.ndarray
     hashes: np.ndarray | None = None
-    others: np.ndarray | None = None
 
 
 def chunks(texts: Texts, named: bool = True) -> Chunks:
-    """The chunks and spans of some texts, with their hashes if they are to be ``named``."""
+    """The chunks and spans of some texts, with the spans' hashes if they are to be ``named``."""
     words, word_ends, first_word = texts.words()
     breaks = np.concatenate([[0], np.cumsum(texts.data == 0x0A)])
     line = breaks[words]
@@ -92,8 +91,7 @@ def chunks(texts: Texts, named: bool = True) -> Chunks:
     new_unit[1:] = (line[1:] != line[:-1]) | _SENTENCE[texts.data[word_ends[:-1] - 1]]
     new_unit[first_word[filled]] = True
     hashed = texts.hasher()
-    own = hashed(words, word_ends)
-    hashes = np.where(new_unit, np.uint64(0), own)
+    hashes = np.where(new_unit, np.uint64(0), hashed(words, word_ends))
     new_chunk = new_unit.copy()
     if len(words) >= SPREAD:
         new_chunk[_smallest(hashes)] = True
@@ -116,45 +114,52 @@ def chunks(texts: Texts, named: bool = True) -> Chunks:
     inside = text[first] == text[last]
     first, last = np.divmod(np.unique(first[inside] * n + last[inside]), max(n, 1))
     texts_from = np.arange(len(texts) + 1)
-    found = Chunks(cuts, np.append(words, len(texts.data))[cuts], np.searchsorted(text, texts_from), first, last, np.searchsorted(text[first], texts_from))
+    found = Chunks(cuts, np.append(words, len(texts.data))[cuts], word_ends[cuts - 1], np.searchsorted(text, texts_from), first, last, np.searchsorted(text[first], texts_from))
     if named:
-        found.hashes = hashed(words[cuts[first]], word_ends[cuts[last] - 1])
-        found.others = running_hash(own)(cuts[first], cuts[last])
+        found.hashes = hashed(found.starts[first], found.ends[last])
     return found
 
 
-def _list_spans(marks=None):
-    """The spans of every text; with ``marks``, only those whose hash is marked."""
+def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in in_blocks(batch["__text"]):
+            yield pa.RecordBatch.from_arrays([pa.array(chunks(texts).hashes.view(np.int64))], ["hash"])
+
+
+def _marked_spans(marks):
+    """The spans whose hash is marked, with their bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in in_blocks(batch["__text"]):
                 found = chunks(texts)
-                first, last, hashes, others = found.first, found.last, found.hashes, found.others
-                doc = np.repeat(np.arange(len(texts)), np.diff(found.first_span))
+                bits = (found.hashes & np.uint64(8 * len(marks.value) - 1)).astype(np.int64)
+                span = np.flatnonzero(marks.value[bits >> 3] >> (7 - (bits & 7)) & 1)
+                first, last = found.first[span], found.last[span]
+                doc = np.searchsorted(found.first_span, span, "right") - 1
+                data = texts.data.tobytes()
+                held = [data[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[last].tolist())]
                 # Further occurrences in the same text, apart from the first one, which may stay.
-                _, earliest, same = np.unique(hashes ^ mix(doc.astype(np.uint64)), return_index=True, return_inverse=True)
-                again = first >= last[earliest[same]]
-                span = np.arange(len(doc)) - found.first_span[doc]
-                if marks is not None:
-                    bits = (hashes & np.uint64(8 * len(marks.value) - 1)).astype(np.int64)
-                    marked = (marks.value[bits >> 3] >> (7 - (bits & 7)) & 1).astype(bool)
-                    doc, span, again, hashes, others = (x[marked] for x in (doc, span, again, hashes, others))
+                _, earliest, same = np.unique(found.hashes[span] ^ mix(doc.astype(np.uint64)), return_index=True, return_inverse=True)
+                earliest = earliest[same]
+                again = first >= last[earliest]
+                for k in np.flatnonzero(again).tolist():
+                    again[k] = held[k] == held[earliest[k]]
                 rows = pa.array(doc + at)
-                other = (others >> np.uint64(48)).astype(np.uint16).view(np.int16)
+                number = (span - found.first_span[doc]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["__row"].take(rows), batch["__sum"].take(rows), *map(pa.array, (span.astype(np.int32), again, hashes.view(np.int64), other))],
-                    ["__row", "__sum", "span", "again", "hash", "other"],
+                    [batch["__row"].take(rows), batch["__sum"].take(rows), pa.array(number), pa.array(again), pa.array(held, pa.binary())],
+                    ["__row", "__sum", "span", "again", "held"],
                 )
                 at += len(texts)
 
     return run
 
 
-def _marks(groups: DataFrame) -> np.ndarray:
-    """A bit for every hash of the groups, by its low bits; large tables share bits, so other hashes can be marked too."""
-    size = 1 << min(max((8 * groups.count()).bit_length(), 16), MOST_MARKS)
+def _marks(repeated: DataFrame) -> np.ndarray:
+    """A bit for every repeated hash, by its low bits; large tables share bits, so other hashes can be marked too."""
+    size = 1 << min(max((8 * repeated.count()).bit_length(), 16), MOST_MARKS)
     step = size // PARTS
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +170,7 @@ def _marks(groups: DataFrame) -> np.ndarray:
                 found.setdefault(k, np.zeros(step, bool))[bits[part == k] - k * step] = True
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([np.packbits(x).tobytes() for x in found.values()], pa.binary())], ["part", "bits"])
 
-    bits = groups.select(F.col("hash").bitwiseAND(F.lit(size - 1)).alias("bit")).withColumn("part", F.expr(f"bit div {step}"))
+    bits = repeated.select(F.col("hash").bitwiseAND(F.lit(size - 1)).alias("bit")).withColumn("part", F.expr(f"bit div {step}"))
     marks = np.zeros((PARTS, step // 8), np.uint8)
     for r in bits.repartition(PARTS, "part").mapInArrow(mark, "part long, bits binary").collect():
         marks[r["part"]] = np.frombuffer(r["bits"], np.uint8)
@@ -174,18 +179,12 @@ def _marks(groups: DataFrame) -> np.ndarray:
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """Per row key (__row, __sum) the numbers of the spans that go; ``rows`` also has __text."""
-    schema = "__row long, __sum long, span int, again boolean, hash long, other short"
-    groups = (
-        rows.mapInArrow(_list_spans(), schema)
-        .groupBy("hash", "other")
-        .agg(F.min("__row").alias("keeper"), F.count(F.lit(1)).alias("copies"))
-        .filter("copies > 1")
-        .select("hash", "other", "keeper")
-    )
-    groups = cut_lineage(groups)
-    # Most spans occur once: they need not be shuffled again.
-    places = rows.mapInArrow(_list_spans(rows.sparkSession.sparkContext.broadcast(_marks(groups))), schema)
-    gone = places.join(groups, ["hash", "other"]).filter((F.col("__row") != F.col("keeper")) | F.col("again"))
+    repeated = cut_lineage(rows.mapInArrow(_hash_spans, "hash long").groupBy("hash").count().filter("count > 1").select("hash"))
+    # Most spans occur once: their bytes need not be shuffled.
+    marks = rows.sparkSession.sparkContext.broadcast(_marks(repeated))
+    places = rows.mapInArrow(_marked_spans(marks), "__row long, __sum long, span int, again boolean, held binary")
+    keepers = places.groupBy("held").agg(F.min("__row").alias("keeper"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    gone = places.join(keepers, "held").filter((F.col("__row") != F.col("keeper")) | F.col("again"))
     return gone.groupBy("__row", "__sum").agg(F.collect_list("span").alias("__gone"))
 
 

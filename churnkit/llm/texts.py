@@ -95,13 +95,6 @@ class Texts:
         return hashes
 
 
-def running_hash(hashes: np.ndarray):
-    """A function from the first and the following item of runs to 64-bit hashes of their items' hashes."""
-    sums = np.append(np.uint64(0), np.cumsum(hashes * powers(_BASE, len(hashes))))
-    back = powers(_INVERSE, len(hashes) + 1)
-    return lambda first, after: mix((sums[after] - sums[first]) * back[first])
-
-
 def in_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Texts]:
     """The column's texts in order, null as empty, some megabytes at a time; a longer text is a block of its own."""
     if isinstance(column, pa.ChunkedArray):
