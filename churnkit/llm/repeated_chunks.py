@@ -11,7 +11,8 @@ more than once anywhere in the table stay where they occur first, by document
 id, and go elsewhere. So at least 27 words go of any repeated passage of over
 50 words, and all but up to SPREAD words at each edge of longer ones; edges
 where a line or a sentence starts or ends go too. Hashes only tell which
-spans may be repeated; the bytes of those decide.
+spans may be repeated; the bytes of those decide. Spans with very many copies
+are few; every task knows their bytes, so no task has to gather the copies.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -36,6 +37,10 @@ SPREAD = 12
 #: Hashes of repeated spans are marked in at most 2**MOST_MARKS bits, in so many parts.
 MOST_MARKS = 28
 PARTS = 16
+#: A span is frequent if it has over FEW copies and over 1 / MOST_FREQUENT of all; longer ones in bytes don't count.
+FEW = 1000
+MOST_FREQUENT = 10_000
+FREQUENT_BYTES = 2048
 
 _SENTENCE = np.isin(np.arange(256), [*b".!?"])
 _LOW = np.uint64(0xFFFFFFFF)
@@ -80,6 +85,11 @@ class Chunks:
     first_span: np.ndarray
     hashes: np.ndarray | None = None
 
+    def held(self, texts: Texts, span: np.ndarray) -> list[bytes]:
+        """The bytes of some spans."""
+        data = texts.data.tobytes()
+        return [data[a:b] for a, b in zip(self.starts[self.first[span]].tolist(), self.ends[self.last[span]].tolist())]
+
 
 def chunks(texts: Texts, named: bool = True) -> Chunks:
     """The chunks and spans of some texts, with the spans' hashes if they are to be ``named``."""
@@ -126,31 +136,55 @@ def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(chunks(texts).hashes.view(np.int64))], ["hash"])
 
 
-def _marked_spans(marks):
-    """The spans whose hash is marked, with their bytes."""
+def _frequent_spans(hashes: np.ndarray):
+    """The bytes of the spans with one of some sorted hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in in_blocks(batch["__text"]):
                 found = chunks(texts)
-                bits = (found.hashes & np.uint64(8 * len(marks.value) - 1)).astype(np.int64)
-                span = np.flatnonzero(marks.value[bits >> 3] >> (7 - (bits & 7)) & 1)
+                span = np.flatnonzero(hashes[np.minimum(np.searchsorted(hashes, found.hashes), len(hashes) - 1)] == found.hashes)
+                rows = pa.array(np.searchsorted(found.first_span, span, "right") - 1 + at)
+                yield pa.RecordBatch.from_arrays([batch["__row"].take(rows), pa.array(found.held(texts, span), pa.binary())], ["__row", "held"])
+                at += len(texts)
+
+    return run
+
+
+def _marked_spans(known):
+    """The spans whose hash is marked, with their bytes; of frequent ones only those that go, without bytes.
+
+    ``known`` has the marks, and the first row of every frequent span by its bytes.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, keepers = known.value
+        for batch in batches:
+            ids, at = batch["__row"].to_numpy(), 0
+            for texts in in_blocks(batch["__text"]):
+                found = chunks(texts)
+                bits = (found.hashes & np.uint64(8 * len(marks) - 1)).astype(np.int64)
+                span = np.flatnonzero(marks[bits >> 3] >> (7 - (bits & 7)) & 1)
                 first, last = found.first[span], found.last[span]
                 doc = np.searchsorted(found.first_span, span, "right") - 1
-                data = texts.data.tobytes()
-                held = [data[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[last].tolist())]
+                held = found.held(texts, span)
                 # Further occurrences in the same text, apart from the first one, which may stay.
                 _, earliest, same = np.unique(found.hashes[span] ^ mix(doc.astype(np.uint64)), return_index=True, return_inverse=True)
                 earliest = earliest[same]
                 again = first >= last[earliest]
                 for k in np.flatnonzero(again).tolist():
                     again[k] = held[k] == held[earliest[k]]
-                rows = pa.array(doc + at)
+                part, out = (found.hashes[span] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.ones(len(span), bool)
+                for k, keeper in enumerate(map(keepers.get, held) if keepers else ()):
+                    if keeper is not None:
+                        out[k] = again[k] or ids[at + doc[k]] != keeper
+                        held[k], part[k] = None, doc[k]
+                rows = pa.array(doc[out] + at)
                 number = (span - found.first_span[doc]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["__row"].take(rows), batch["__sum"].take(rows), pa.array(number), pa.array(again), pa.array(held, pa.binary())],
-                    ["__row", "__sum", "span", "again", "held"],
+                    [batch["__row"].take(rows), batch["__sum"].take(rows), *map(pa.array, (number[out], again[out], part[out])), pa.array(held, pa.binary()).filter(pa.array(out))],
+                    ["__row", "__sum", "span", "again", "part", "held"],
                 )
                 at += len(texts)
 
@@ -177,14 +211,25 @@ def _marks(repeated: DataFrame) -> np.ndarray:
     return marks.ravel()
 
 
-def repeated_spans(rows: DataFrame) -> DataFrame:
+def _frequent_keepers(rows: DataFrame, repeated: DataFrame, few: int) -> dict[bytes, int]:
+    """The first row of each frequent span, by its bytes: at most MOST_FREQUENT spans of FREQUENT_BYTES."""
+    copies = repeated.agg(F.sum("count")).first()[0] or 0
+    frequent = repeated.filter(F.col("count") > max(few, copies / MOST_FREQUENT)).collect()
+    if not frequent:
+        return {}
+    hashes = np.sort(np.array([r["hash"] for r in frequent], np.int64).view(np.uint64))
+    spans = rows.mapInArrow(_frequent_spans(hashes), "__row long, held binary").filter(F.length("held") <= FREQUENT_BYTES)
+    return {bytes(r["held"]): r["keeper"] for r in spans.groupBy("held").agg(F.min("__row").alias("keeper")).collect()}
+
+
+def repeated_spans(rows: DataFrame, few: int = FEW) -> DataFrame:
     """Per row key (__row, __sum) the numbers of the spans that go; ``rows`` also has __text."""
-    repeated = cut_lineage(rows.mapInArrow(_hash_spans, "hash long").groupBy("hash").count().filter("count > 1").select("hash"))
+    repeated = cut_lineage(rows.mapInArrow(_hash_spans, "hash long").groupBy("hash").count().filter("count > 1"))
     # Most spans occur once: their bytes need not be shuffled.
-    marks = rows.sparkSession.sparkContext.broadcast(_marks(repeated))
-    places = rows.mapInArrow(_marked_spans(marks), "__row long, __sum long, span int, again boolean, held binary")
-    keepers = places.groupBy("held").agg(F.min("__row").alias("keeper"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    gone = places.join(keepers, "held").filter((F.col("__row") != F.col("keeper")) | F.col("again"))
+    known = rows.sparkSession.sparkContext.broadcast((_marks(repeated), _frequent_keepers(rows, repeated, few)))
+    places = rows.mapInArrow(_marked_spans(known), "__row long, __sum long, span int, again boolean, part int, held binary")
+    keeper = F.min("__row").over(Window.partitionBy("part", "held"))
+    gone = places.repartition("part").withColumn("keeper", keeper).filter(F.col("held").isNull() | F.col("again") | (F.col("__row") != F.col("keeper")))
     return gone.groupBy("__row", "__sum").agg(F.collect_list("span").alias("__gone"))
 
 

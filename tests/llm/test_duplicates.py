@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnkit.llm import queries
 from churnkit.llm.exact_duplicates import text_copies
 from churnkit.llm.near_duplicates import connected_components, near_duplicate_classes
-from churnkit.llm.repeated_chunks import remove_repeated_chunks
+from churnkit.llm.repeated_chunks import remove_repeated_chunks, repeated_spans
 
 from made_texts import ODD_TEXTS, prose, tables_dir
 
@@ -177,3 +177,11 @@ def test_repeated_chunks_of_odd_rows(documents):
     assert (60, "") in got
     assert sum((r.text or "").count(text) for r in found.collect()) == 1
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def test_frequent_spans_go_like_rare_ones(documents):
+    """Made-up texts with a passage in all, one in some, and one twice in each."""
+    rows = [(k, k, f"{prose(1, 60)}\n{prose(k, 30)}\n{prose(2 + k % 3, 40)}\n{prose(100 + k, 40)}\n{prose(100 + k, 40)}") for k in range(30)]
+    rows = documents(rows, "__row long, __sum long, __text string")
+    found = [{r["__row"]: sorted(r["__gone"]) for r in repeated_spans(rows, few).collect()} for few in (1, 20, 1000)]
+    assert len(found[0]) == 30 and found[0] == found[1] == found[2]
