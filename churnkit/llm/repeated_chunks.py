@@ -153,9 +153,11 @@ def _frequent_spans(hashes: np.ndarray):
 
 
 def _marked_spans(known):
-    """The spans whose hash is marked, with their bytes; of frequent ones only those that go, without bytes.
+    """The spans whose hash is marked, with their bytes.
 
-    ``known`` has the marks, and the first row of every frequent span by its bytes.
+    ``known`` has the marks, and the first row of every frequent span by its
+    bytes. Of frequent spans only those that go are listed, with their row in
+    place of their bytes, which is shorter than any span.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,16 +177,16 @@ def _marked_spans(known):
                 again = first >= last[earliest]
                 for k in np.flatnonzero(again).tolist():
                     again[k] = held[k] == held[earliest[k]]
-                part, out = (found.hashes[span] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.ones(len(span), bool)
+                out = np.ones(len(span), bool)
                 for k, keeper in enumerate(map(keepers.get, held) if keepers else ()):
                     if keeper is not None:
-                        out[k] = again[k] or ids[at + doc[k]] != keeper
-                        held[k], part[k] = None, doc[k]
+                        out[k] = again[k] = again[k] or ids[at + doc[k]] != keeper
+                        held[k] = ids[at + doc[k]].tobytes()
                 rows = pa.array(doc[out] + at)
                 number = (span - found.first_span[doc]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["__row"].take(rows), batch["__sum"].take(rows), *map(pa.array, (number[out], again[out], part[out])), pa.array(held, pa.binary()).filter(pa.array(out))],
-                    ["__row", "__sum", "span", "again", "part", "held"],
+                    [batch["__row"].take(rows), batch["__sum"].take(rows), pa.array(number[out]), pa.array(again[out]), pa.array(held, pa.binary()).filter(pa.array(out))],
+                    ["__row", "__sum", "span", "goes", "held"],
                 )
                 at += len(texts)
 
@@ -193,7 +195,7 @@ def _marked_spans(known):
 
 def _marks(repeated: DataFrame) -> np.ndarray:
     """A bit for every repeated hash, by its low bits; large tables share bits, so other hashes can be marked too."""
-    size = 1 << min(max((8 * repeated.count()).bit_length(), 16), MOST_MARKS)
+    size = 1 << min(max((32 * repeated.count()).bit_length(), 16), MOST_MARKS)
     step = size // PARTS
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,9 +229,9 @@ def repeated_spans(rows: DataFrame, few: int = FEW) -> DataFrame:
     repeated = cut_lineage(rows.mapInArrow(_hash_spans, "hash long").groupBy("hash").count().filter("count > 1"))
     # Most spans occur once: their bytes need not be shuffled.
     known = rows.sparkSession.sparkContext.broadcast((_marks(repeated), _frequent_keepers(rows, repeated, few)))
-    places = rows.mapInArrow(_marked_spans(known), "__row long, __sum long, span int, again boolean, part int, held binary")
-    keeper = F.min("__row").over(Window.partitionBy("part", "held"))
-    gone = places.repartition("part").withColumn("keeper", keeper).filter(F.col("held").isNull() | F.col("again") | (F.col("__row") != F.col("keeper")))
+    places = rows.mapInArrow(_marked_spans(known), "__row long, __sum long, span int, goes boolean, held binary")
+    keeper = F.min("__row").over(Window.partitionBy("held"))
+    gone = places.withColumn("keeper", keeper).filter(F.col("goes") | (F.col("__row") != F.col("keeper")))
     return gone.groupBy("__row", "__sum").agg(F.collect_list("span").alias("__gone"))
 
 
@@ -247,6 +249,9 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     docs = docs.drop(*added)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = docs.withColumns({"__sum": F.xxhash64(text), "__row": F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text))})
+    # Unless different texts share an id, the id alone names a row.
+    if keyed.groupBy("__row").agg(F.min("__sum").alias("a"), F.max("__sum").alias("b")).filter("a != b").isEmpty():
+        keyed = keyed.withColumn("__sum", F.lit(0).cast("long"))
     gone = repeated_spans(keyed.select("__row", "__sum", text.alias("__text")))
     joined = keyed.join(gone, ["__row", "__sum"], "left").select(*(F.col(f"`{c}`") for c in docs.columns), "__gone")
     names = docs.columns
