@@ -103,7 +103,9 @@ def learned_blocks(rows: DataFrame, known: DataFrame) -> DataFrame:
     if support > 1:
         return rows.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
     items = cut_lineage(shared_items(pages, support))
-    labelled = pages.join(with_items(pages.select("tokens").distinct(), items), "tokens", "left")
+    # Read from a written table, so that Spark can split the pages of a very frequent URL.
+    known_items = cut_lineage(with_items(pages.select("tokens").distinct(), items))
+    labelled = pages.join(known_items, "tokens", "left")
     combinations = learned_combinations(labelled, support)
     matches = (
         with_items(rows.select("tokens").distinct(), items)
