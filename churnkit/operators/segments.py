@@ -1,10 +1,11 @@
 """Customer segmentation against a stored set of centroids.
 
 Centroids are model state: k rows of d numbers. They are read once to
-the driver and compiled into column expressions (squared distance to
-each centroid, then ``array_min`` over ``(distance, segment)`` structs),
-so assignment is a projection inside whole-stage code generation: no join,
-no shuffle, and no pairing of customers with centroids.
+the driver and become one constant array in a column expression (squared
+distance to each of its entries, then ``array_min`` over ``(distance,
+segment)`` structs), so assignment is a projection: no join, no shuffle, and
+no pairing of customers with centroids. The expression has one distance
+formula however many centroids there are.
 
 Cluster-quality indices need the segments' mean vectors; those are one
 aggregation (k rows), attached back as literals in the same way.
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from churnkit.operators.sampling import apply_standardizer, fit_standardizer
 
 SEGMENT_FEATURES = ("credit_score", "age", "tenure", "balance", "num_of_products", "estimated_salary")
-MAX_SEGMENTS = 256
 
 
 def centroid_matrix(centroids: DataFrame, features=SEGMENT_FEATURES) -> dict[int, list[float]]:
@@ -26,11 +26,8 @@ def centroid_matrix(centroids: DataFrame, features=SEGMENT_FEATURES) -> dict[int
     features = list(features)
     wanted = centroids.where(F.col("feature").isin(features)).dropDuplicates(["segment", "feature"])
     rows = wanted.groupBy("segment").agg(F.map_from_entries(F.collect_list(F.struct("feature", "center"))).alias("m"))
-    rows = rows.limit(MAX_SEGMENTS + 1).collect()
-    if len(rows) > MAX_SEGMENTS:
-        raise ValueError(f"more than {MAX_SEGMENTS} segments in the centroid table")
     out = {}
-    for r in rows:
+    for r in rows.collect():
         m = r["m"]
         if r["segment"] is not None and all(f in m and m[f] is not None for f in features):
             out[int(r["segment"])] = [float(m[f]) for f in features]
@@ -42,24 +39,15 @@ def _double(v: float) -> str:
     return f"{float(v)!r}D"
 
 
-def squared_distance_sql(zcols, center) -> str:
-    """SQL text of the squared distance from ``zcols`` to one centre."""
-    terms = [f"((`{c}` - {_double(v)}) * (`{c}` - {_double(v)}))" for c, v in zip(zcols, center)]
-    text = "0.0D"
-    for t in terms:
-        text = f"({text} + {t})"
-    return text
-
-
 def nearest(zcols, centers: dict[int, list[float]]) -> Column:
     """Struct ``(distance_sq, segment)`` of the nearest centre; the lowest segment wins ties.
 
-    Built as one SQL expression so that k centres of d features cost one
-    call to the JVM, not k x d, which matters when it is rebuilt per batch.
+    Built as one SQL expression, which costs one call to the JVM however
+    many centres there are; that matters when it is rebuilt per batch.
     """
-    cands = [f"named_struct('distance_sq', {squared_distance_sql(zcols, c)}, 'segment', {int(s)})"
-             for s, c in centers.items()]
-    return F.expr(f"array_min(array({', '.join(cands)}))")
+    entries = ", ".join(f"struct({int(s)} AS segment, array({', '.join(map(_double, c))}) AS at)" for s, c in centers.items())
+    squares = " + ".join(f"(`{c}` - p.at[{i}]) * (`{c}` - p.at[{i}])" for i, c in enumerate(zcols))
+    return F.expr(f"array_min(transform(array({entries}), p -> struct({squares} AS distance_sq, p.segment AS segment)))")
 
 
 def zscore_features(features: DataFrame, cols=SEGMENT_FEATURES) -> DataFrame:

@@ -1,11 +1,11 @@
 """A two-layer LSTM churn classifier over monthly indicator sequences.
 
-Training is data-parallel: each epoch broadcasts the current weights, every
-partition of the training table runs one local epoch of mini-batch Adam
-(batch 64, gradient norm clipped at 1) from those weights in
-``mapInPandas``, and the new weights are averaged by the partitions' row
-counts (federated averaging, McMahan et al. 2017) with an element-wise Spark
-aggregation, so only the averaged weight vector reaches the driver.
+Training takes one optimiser step at a time over the whole cluster: each
+epoch deals the rows into a fixed number of batches by a hash of their id,
+every task sums the gradients of its rows of the batch, Spark adds the sums
+element by element, and one lasting Adam state on the driver moves the
+weights. Batches and dropout depend on ids, not on where rows lie, so that
+any partitioning gives the same model but for rounding.
 
 The network: LSTM(9 -> 64) -> dropout 0.3 -> LSTM(64 -> 64) -> linear
 head on the last step's output. The loss is binary cross-entropy on the
@@ -15,6 +15,8 @@ sigmoid with dropout off.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -118,77 +120,88 @@ class LSTMNet:
         return loss, g
 
 
-def local_epoch(net: LSTMNet, x, y, pos_weight: float, lr: float = 1e-3, batch: int = 64, clip: float = 1.0,
-                seed: int = 0) -> LSTMNet:
-    """One pass of mini-batch Adam over (x, y), in a seeded order."""
-    rng = np.random.default_rng(seed)
-    m = {k: np.zeros_like(v) for k, v in net.params.items()}
-    v = {k: np.zeros_like(val) for k, val in net.params.items()}
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    order = rng.permutation(len(y))
-    step = 0
-    for start in range(0, len(y), batch):
-        idx = order[start:start + batch]
-        _, g = net.grads(x[idx], y[idx], pos_weight, rng)
-        norm = np.sqrt(sum(float((gv * gv).sum()) for gv in g.values()))
-        scale = min(1.0, clip / (norm + 1e-6))
-        step += 1
-        for k in net.params:
-            gk = g[k] * scale
-            m[k] = b1 * m[k] + (1 - b1) * gk
-            v[k] = b2 * v[k] + (1 - b2) * gk * gk
-            mh = m[k] / (1 - b1 ** step)
-            vh = v[k] / (1 - b2 ** step)
-            net.params[k] -= lr * mh / (np.sqrt(vh) + eps)
-    return net
+class RowDraws:
+    """Uniform numbers in [0, 1) that follow from each row's own key (SplitMix64), whatever rows stand beside it."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys.astype("uint64")
+
+    def random(self, shape) -> np.ndarray:
+        places = np.arange(1, math.prod(shape[1:]) + 1, dtype="uint64") * np.uint64(0x9E3779B97F4A7C15)
+        x = self.keys[:, None] + places
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).reshape(shape) * 2.0 ** -53
+
+
+class Adam:
+    """The Adam optimiser (Kingma and Ba, 2015) on a flat weight vector, with the gradient's norm clipped."""
+
+    def __init__(self, weights: np.ndarray, lr: float, clip: float = 1.0):
+        self.weights, self.lr, self.clip = weights, lr, clip
+        self.mean, self.square, self.steps = np.zeros_like(weights), np.zeros_like(weights), 0
+
+    def step(self, gradient: np.ndarray) -> None:
+        gradient = gradient * min(1.0, self.clip / (np.linalg.norm(gradient) + 1e-6))
+        self.steps += 1
+        self.mean = 0.9 * self.mean + 0.1 * gradient
+        self.square = 0.999 * self.square + 0.001 * gradient ** 2
+        mean, square = self.mean / (1 - 0.9 ** self.steps), self.square / (1 - 0.999 ** self.steps)
+        self.weights = self.weights - self.lr * mean / (np.sqrt(square) + 1e-8)
 
 
 def _to_array(seqs) -> np.ndarray:
     return np.stack([np.stack([np.asarray(step, dtype="float64") for step in s]) for s in seqs])
 
 
+def gradient_sum(rows: DataFrame, weights: np.ndarray, n_in: int, hidden: int, pos_weight: float, chunk: int = 512) -> np.ndarray:
+    """Gradient of the loss summed over ``rows`` (s, y, key), followed by their number.
+
+    A task holds the activations of ``chunk`` rows at a time and sends on one vector.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches):
+        net = LSTMNet(n_in, hidden)
+        net.set(sent.value)
+        total = np.zeros(len(sent.value) + 1)
+        for pdf in batches:
+            for start in range(0, len(pdf), chunk):
+                part = pdf.iloc[start:start + chunk]
+                _, g = net.grads(_to_array(part["s"]), part["y"].to_numpy(), pos_weight, RowDraws(part["key"].to_numpy()))
+                total += len(part) * np.append(np.concatenate([g[k].ravel() for k in sorted(g)]), 1.0)
+        yield pd.DataFrame({"g": [total]})
+
+    parts = rows.mapInPandas(run, "g array<double>").select(F.posexplode("g").alias("i", "v"))
+    summed = parts.groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    sent.unpersist()
+    out = np.zeros(len(weights) + 1)
+    out[summed["i"]] = summed["v"]
+    return out
+
+
 def fit_sequence_model(train: DataFrame, seq_col: str = "sequence", label: str = "exited", epochs: int = 25,
-                       lr: float = 1e-3, batch: int = 64, hidden: int = 64, seed: int = 42,
-                       rows_per_partition: int = 20000) -> np.ndarray:
-    """Train by federated averaging over the partitions of ``train``; returns the flat weights.
-
-    Partitions hold about ``rows_per_partition`` rows, so every local epoch
-    sees enough mini-batches; the weighted average of the partitions'
-    weights is an element-wise Spark aggregation, so one vector, not one per
-    partition, reaches the driver.
+                       lr: float = 0.01, steps: int = 4, hidden: int = 64, seed: int = 42, id_col: str = "customer_id",
+                       rows_per_task: int = 4096) -> np.ndarray:
+    """Train with ``steps`` optimiser steps an epoch, each over its share of all rows; returns the flat weights.
+
+    An empty table leaves the weights as they start.
     """
     counts = train.agg(F.count_if(F.col(label) == 0).alias("n0"), F.count_if(F.col(label) == 1).alias("n1")).head()
     pos_weight = float(counts["n0"]) / max(int(counts["n1"]), 1)
     first = train.select(F.size(F.col(seq_col)[0]).alias("d")).head()
     n_in = int(first["d"]) if first else 9
-    net = LSTMNet(n_in, hidden, seed=seed)
-    n_rows = int(counts["n0"]) + int(counts["n1"])
-    parts = max(1, -(-n_rows // rows_per_partition))
-    rows = train.select(F.col(seq_col).alias("s"), F.col(label).cast("double").alias("y")).repartition(parts).persist()
-    schema = T.StructType([T.StructField("w", T.ArrayType(T.DoubleType())), T.StructField("n", T.LongType())])
-    sc = train.sparkSession.sparkContext
+    tasks = max(1, -(-(int(counts["n0"]) + int(counts["n1"])) // rows_per_task))
+    rows = train.select(F.col(seq_col).alias("s"), F.col(label).cast("double").alias("y"), F.col(id_col).alias("id")).repartition(tasks).persist()
+    adam = Adam(LSTMNet(n_in, hidden, seed=seed).get(), lr)
     for epoch in range(epochs):
-        weights = sc.broadcast(net.get())
-
-        def run(batches, weights=weights, epoch=epoch):
-            frames = [b for b in batches if len(b)]
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
-            local = LSTMNet(n_in, hidden, seed=seed)
-            local.set(weights.value)
-            x, y = _to_array(pdf["s"]), pdf["y"].to_numpy()
-            local_epoch(local, x, y, pos_weight, lr, batch, seed=seed * 1000 + epoch + len(y))
-            yield pd.DataFrame({"w": [local.get().tolist()], "n": [len(y)]})
-
-        local = rows.mapInPandas(run, schema)
-        summed = local.select(F.posexplode("w").alias("i", "v"), "n").groupBy("i").agg(
-            (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("avg")).orderBy("i").collect()
-        weights.unpersist()
-        if summed:
-            net.set(np.array([r["avg"] for r in summed], dtype="float64"))
+        keyed = rows.select("s", "y", F.xxhash64("id", F.lit(seed), F.lit(epoch)).alias("key"))
+        for step in range(steps):
+            total = gradient_sum(keyed.where(F.pmod("key", F.lit(steps)) == step), adam.weights, n_in, hidden, pos_weight)
+            if total[-1]:
+                adam.step(total[:-1] / total[-1])
     rows.unpersist()
-    return net.get()
+    return adam.weights
 
 
 def score_sequences(rows: DataFrame, weights: np.ndarray, seq_col: str = "sequence", hidden: int = 64,

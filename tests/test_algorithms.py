@@ -137,6 +137,20 @@ def test_detectors_alarm_only_after_a_step(spark):
         assert got and all(r["model_name"] == "step" and r["seq"] >= 1000 for r in got)
 
 
+def test_page_hinkley_in_blocks_equals_one_pass(spark):
+    """Blocks with several alarms, without any and at the end of a key; rates of error that rise and fall."""
+    rng = np.random.default_rng(12)
+    streams = {"calm": rng.random(900) < 0.1, "late": np.r_[rng.random(1500) < 0.1, rng.random(300) < 0.9],
+               "wild": np.concatenate([rng.random(150) < p for p in (0.1, 0.8, 0.2, 0.9, 0.1, 0.1, 0.1, 0.7, 0.1)]), "short": np.array([True])}
+    rows = [(k, i, int(x)) for k, values in streams.items() for i, x in enumerate(values)]
+    errors = spark.createDataFrame(rows, "model_name string, seq long, error int")
+    want = {(k, i) for k, values in streams.items() for i in _page_hinkley_loop(values.astype(float), 8.0, 0.01)}
+    assert len(want) > 5
+    for size in (64, 10_000):
+        found = drift.page_hinkley_alarms(errors.repartition(5), keep=(), threshold=8.0, block_rows=size).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
 def test_student_t_tail():
     assert math.isclose(student_t_two_sided(2.0, 10.0), 0.07338803477074, rel_tol=1e-9)
     assert math.isclose(student_t_two_sided(0.0, 5.0), 1.0)
@@ -197,6 +211,14 @@ def test_lstm_learns_order_alone(spark):
     assert evaluation.roc_auc(lab).head()["auc"] > 0.9
 
 
+def test_lstm_does_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(13)
+    rows = [(i, rng.normal(size=(4, 2)).tolist(), int(i % 3 == 0)) for i in range(90)]
+    df = spark.createDataFrame(rows, "customer_id long, sequence array<array<double>>, exited int")
+    one, many = (fit_sequence_model(df.repartition(k), epochs=2, hidden=4, rows_per_task=n) for k, n in ((1, 1000), (7, 20)))
+    assert np.allclose(one, many, atol=1e-9)
+
+
 def test_spearman_matches_pandas(spark):
     rng = np.random.default_rng(10)
     pdf = pd.DataFrame({"a": rng.integers(0, 5, 200).astype(float), "b": rng.normal(size=200), "c": rng.integers(0, 2, 200).astype(float)})

@@ -77,6 +77,17 @@ def test_synthetic_rows_take_the_sequence_of_the_nearest_real_row(spark):
     assert {r["customer_id"]: r["sequence"][0][0] for r in training.inherit_sequences(train, seqs).collect()} == {1: 1.0, 2: 2.0, -1: 2.0, -2: 1.0}
 
 
+def test_customers_find_the_nearest_of_many_segments(spark):
+    rng = np.random.default_rng(3)
+    centers = rng.normal(size=(700, 2)).round(2)
+    centers[650] = centers[20]
+    points = np.vstack([rng.normal(size=(200, 2)), centers[[20, 650]]])
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "customer_id long, z_x double, z_y double")
+    found = segments.assign_segment(rows, {s: c.tolist() for s, c in enumerate(centers)}, ["x", "y"]).toPandas().sort_values("customer_id")
+    distances = ((points[:, None] - centers) ** 2).sum(axis=2)
+    assert (found.segment.to_numpy() == distances.argmin(axis=1)).all() and np.allclose(found.distance_sq, distances.min(axis=1))
+
+
 def test_segments_need_enough_rows_of_both_classes(spark):
     """Segment 0 can train everything, 1 has stayers only, 2 is too small for a sequence model, 3 for any."""
     sizes = {0: (40, 10, 6, 1), 1: (50, 0, 9, 0), 2: (25, 5, 4, 1), 3: (10, 2, 5, 5)}
