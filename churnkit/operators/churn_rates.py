@@ -73,6 +73,27 @@ def monthly_churn_rate(current: DataFrame, txns: DataFrame, start: str = PANEL_S
     return out.withColumn("churn_rate", F.when(F.col("at_risk") > 0, F.col("leavers") / F.col("at_risk")))
 
 
+def survival(people: DataFrame, txns: DataFrame, end: str = PANEL_END, by: str = "segment") -> DataFrame:
+    """Share of each group's customers who stay longer than 0, 1, 2 ... months (Kaplan and Meier, 1958).
+
+    A churned customer stays until the month of the last booked movement
+    (one without movements is ignored), all others at least until ``end``.
+    Customers who would have left before they came are ignored.
+    """
+    last_move = txns.groupBy("customer_id").agg(F.max("booked_at").alias("_last"))
+    until = F.when(F.col("exited") == 1, F.to_date("_last")).otherwise(F.to_date(F.lit(end)))
+    months = 12 * (F.year(until) - F.year("opened_on")) + F.month(until) - F.month("opened_on")
+    stays = people.join(last_move, "customer_id", "left").select(by, "exited", months.alias("months")).where("months >= 0")
+    counts = stays.groupBy(by, "months").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("exited") == 1).alias("leavers"))
+    grid = counts.groupBy(by).agg(F.max("months").alias("m")).select(by, F.explode(F.sequence(F.lit(0), "m")).alias("months"))
+    # From here on a group has one row per month.
+    months_of = Window.partitionBy(by).orderBy("months")
+    rows = grid.join(counts, [by, "months"], "left").fillna(0, ["n", "leavers"])
+    rows = rows.withColumn("at_risk", F.sum("n").over(months_of.rowsBetween(0, Window.unboundedFollowing)))
+    stay = F.product(1 - F.col("leavers") / F.col("at_risk")).over(months_of.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select(by, "months", "at_risk", "leavers", stay.alias("survival"))
+
+
 def churn_vs_macro(churn: DataFrame, monthly: DataFrame, series=SERIES) -> DataFrame:
     """Least-squares fit of the monthly churn rate on each market series; one without usable months has n = 0."""
     joined = churn.select("month", "churn_rate").join(monthly, "month")

@@ -244,3 +244,18 @@ def segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_and_reload(centers_table(spark, centers), run_path(spark, "segments", "fitted_centroids"))
     assigned = seg.assign_segment(z, centers).select("customer_id", "split", "exited", "segment", "distance_sq")
     return write_and_reload(assigned.withColumn("k", F.lit(int(k))), run_path(spark, "segments", "fitted_assignment"))
+
+CUSTOMER_SURVIVAL_SQL = _Z + """,
+last_moves AS (SELECT customer_id, max(booked_at) AS moved FROM card_transactions GROUP BY customer_id),
+stays AS (
+  SELECT segment, a.exited, date_diff('month', date_trunc('month', opened_on), date_trunc('month', CASE WHEN a.exited = 1 THEN CAST(moved AS DATE) ELSE DATE '2023-12-01' END)) AS stay
+  FROM a JOIN cur USING (customer_id) LEFT JOIN last_moves USING (customer_id)
+),
+months AS (SELECT segment, unnest(range(max(stay) + 1)) AS months FROM stays WHERE stay >= 0 GROUP BY segment),
+risk AS (
+  SELECT m.segment, months, count(*) AS at_risk, count(*) FILTER (WHERE exited = 1 AND stay = months) AS leavers
+  FROM months m JOIN stays s ON s.segment = m.segment AND stay >= months GROUP BY ALL
+)
+SELECT CAST(segment AS INTEGER) AS segment, CAST(months AS INTEGER) AS months, at_risk, leavers,
+       product(1 - leavers / at_risk) OVER (PARTITION BY segment ORDER BY months) AS survival FROM risk
+"""
