@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import customers as cust
 from churnkit.operators import describe
-from churnkit.operators.sampling import apply_standardizer, fit_standardizer, stratified_split as split_rows
-from churnkit.plans.inputs import features
+from churnkit.operators.sampling import apply_standardizer, fit_standardizer
+from churnkit.plans.inputs import features, stored_split
 from churnkit.session import run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload, write_table
@@ -72,29 +72,19 @@ def spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe.spearman_matrix(features(spark, tables_dir))
 
 
-def split_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_rows(features(spark, tables_dir))
-
-
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, validation and test assignment, persisted for later jobs."""
-    return write_and_reload(split_assignment(spark, tables_dir), run_path(spark, "customers", "split"))
+    return stored_split(spark, tables_dir)
 
 
-def standardized(spark: SparkSession, tables_dir: str, split: DataFrame | None = None) -> DataFrame:
-    feats = features(spark, tables_dir)
-    split = split if split is not None else split_rows(feats)
-    rows = feats.join(split.select("customer_id", "split"), "customer_id")
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features z-scored with training-split statistics, for every split."""
+    rows = features(spark, tables_dir).join(stored_split(spark, tables_dir).select("customer_id", "split"), "customer_id")
     cols = list(cust.MODEL_FEATURES)
     stats = fit_standardizer(rows, cols, fit_on=F.col("split") == "train")
     return apply_standardizer(rows, stats, cols, keep=["customer_id", "split", "exited"])
 
 
-def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features z-scored with training-split statistics, for every split."""
-    return standardized(spark, tables_dir)
-
-
 CURRENT_SQL = """
 WITH cur AS (
   SELECT * FROM bank_customers

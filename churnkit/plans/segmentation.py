@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import churn_rates
 from churnkit.operators import segments as seg
-from churnkit.operators.sampling import stratified_split
-from churnkit.plans.inputs import current, features
+from churnkit.plans.inputs import current, features, stored_split
 from churnkit.session import run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload
@@ -69,7 +68,7 @@ def churn_by_segment_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which segments can train tree and sequence experts and validate locally."""
     assigned = assigned_frame(spark, tables_dir)
-    return seg.segment_eligibility(assigned, stratified_split(features(spark, tables_dir)))
+    return seg.segment_eligibility(assigned, stored_split(spark, tables_dir))
 
 
 def route_experts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,14 +41,15 @@ from churnkit.operators.drift import adwin_alarms, grade_scenarios, page_hinkley
 from churnkit.operators.explain import mean_abs_importance, shap_values as tree_shap
 from churnkit.operators.neighbours import knn_join
 from churnkit.operators.panel import attach_sequences, last_sequences, monthly_panel, panel_indicators
-from churnkit.operators.sampling import apply_standardizer, fit_standardizer, smote, stratified_split, unstandardize
+from churnkit.operators.sampling import apply_standardizer, fit_standardizer, smote, unstandardize
 from churnkit.operators.sequence_model import fit_sequence_model as train_lstm, normalize_sequences, score_sequences
-from churnkit.plans.inputs import current
+from churnkit.plans.inputs import current, last_run, record_run, stored_split, tables_version
 from churnkit.session import cut_lineage, output_path, run_path
 from churnkit.sources import tables
 from churnkit.sources.sinks import write_and_reload
 
 Z = [f"z_{c}" for c in MODEL_FEATURES]
+TRAINED_ON = ("bank_customers", "card_transactions", "segment_centroids")
 MODELS = ("logistic", "forest", "boosted", "sequence", "mixture")
 SETTINGS = {"boost_rounds": 200, "forest_trees": 200, "forest_depth": 30, "epochs": 25, "seed": 42, "version": 3}
 
@@ -59,19 +60,10 @@ def run_list(spark: SparkSession, tables_dir: str, settings: dict = SETTINGS) ->
     return output_path(spark, "models", key)
 
 
-def tables_version(spark: SparkSession, tables_dir: str) -> str:
-    """Changes whenever a file of the tables that training reads does; lists files without reading them."""
-    paths = [tables.table_path(tables_dir, name) for name in ("bank_customers", "card_transactions", "segment_centroids")]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
-    return "-".join(str(v) for v in files.agg(F.count(F.lit(1)), F.sum(state)).first())
-
-
 def prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(z, stats)``: z-scored feature rows of every split, and the training statistics."""
     feats = customer_features(current(spark, tables_dir))
-    split = stratified_split(feats)
-    rows = feats.join(split.select("customer_id", "split"), "customer_id")
+    rows = feats.join(stored_split(spark, tables_dir).select("customer_id", "split"), "customer_id")
     stats = fit_standardizer(rows, list(MODEL_FEATURES), fit_on=F.col("split") == "train")
     z = apply_standardizer(rows, stats, list(MODEL_FEATURES), keep=["customer_id", "split", "exited"])
     # Oversampling, neighbour search and fitting read z many times over; start them from written rows.
@@ -114,7 +106,7 @@ def _routing_rows(eligibility: DataFrame) -> list:
 
 def train_churn_models(spark: SparkSession, tables_dir: str, settings: dict = SETTINGS) -> str:
     """Train every model on the tables as they are now and save the run in a folder of its own; returns that folder."""
-    path, version = run_path(spark, "models"), tables_version(spark, tables_dir)
+    path, version = run_path(spark, "models"), tables_version(spark, tables_dir, TRAINED_ON)
     seed = settings["seed"]
     z, stats = prepared(spark, tables_dir)
     z = write_and_reload(z, f"{path}/rows")
@@ -162,21 +154,14 @@ def train_churn_models(spark: SparkSession, tables_dir: str, settings: dict = SE
     jobs += [(seq_job, f"seq_expert:{r['segment']}") for r in routing if r["kind"] == "sequence" and r["own"]]
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(lambda j: j[0](j[1]), jobs))
-    done = spark.createDataFrame([(path, version)], "path string, tables_version string").withColumn("finished_at", F.current_timestamp())
-    done.write.mode("append").parquet(run_list(spark, tables_dir, settings))
+    record_run(spark, run_list(spark, tables_dir, settings), path, version)
     return path
 
 
 def latest_run(spark: SparkSession, tables_dir: str, settings: dict = SETTINGS, any_version: bool = False) -> str:
     """Folder of the latest run over the tables as they are now, or over any earlier state of them; trains if there is none."""
-    try:
-        runs = spark.read.parquet(run_list(spark, tables_dir, settings))
-    except AnalysisException:
-        return train_churn_models(spark, tables_dir, settings)
-    if not any_version:
-        runs = runs.where(F.col("tables_version") == tables_version(spark, tables_dir))
-    last = runs.orderBy(F.desc("finished_at")).first()
-    return last["path"] if last else train_churn_models(spark, tables_dir, settings)
+    version = None if any_version else tables_version(spark, tables_dir, TRAINED_ON)
+    return last_run(spark, run_list(spark, tables_dir, settings), version) or train_churn_models(spark, tables_dir, settings)
 
 
 class Trained:
@@ -242,7 +227,11 @@ def _normalize_like(rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
 
 
 def load(spark: SparkSession, tables_dir: str) -> Trained:
-    return Trained(spark, latest_run(spark, tables_dir))
+    """The latest models, with the customers of the tables as they are now in their split and on the scale of training."""
+    t = Trained(spark, latest_run(spark, tables_dir))
+    rows = customer_features(current(spark, tables_dir)).join(stored_split(spark, tables_dir).select("customer_id", "split"), "customer_id")
+    t.rows = apply_standardizer(rows, t.stats, list(MODEL_FEATURES), keep=["customer_id", "split", "exited"])
+    return t
 
 
 def _evaluated(scores: DataFrame) -> DataFrame:

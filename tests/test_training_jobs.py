@@ -93,3 +93,13 @@ def test_changed_tables_call_for_a_new_run(spark, folder, trained, monkeypatch):
     monkeypatch.setattr(training, "train_churn_models", lambda *_: "new run")
     assert training.latest_run(spark, folder, SMALL) == "new run"
     assert training.latest_run(spark, folder, SMALL, any_version=True) == trained.path
+
+
+def test_model_reports_read_the_current_tables_and_the_stored_split(spark, folder, trained, monkeypatch):
+    monkeypatch.setattr(training, "latest_run", lambda *_, **__: trained.path)
+    rows = training.load(spark, folder).rows
+    assert rows.select("customer_id", "split").exceptAll(trained.rows.select("customer_id", "split")).count() == 0
+    assert rows.count() == trained.rows.count() > 0
+    assert any(tables.table_path(folder, "bank_customers") in path for path in rows.inputFiles())
+    first, again = (training.stored_split(spark, folder).inputFiles() for _ in range(2))
+    assert sorted(first) == sorted(again)
