@@ -2,7 +2,7 @@
 
 ``train_churn_models`` runs the whole chain on a folder of tables:
 
-1. current customers -> feature table -> stratified split (seeded by id);
+1. current customers -> feature table -> stored stratified split;
 2. z-scores fitted on the training split;
 3. SMOTE on the training rows (synthetic rows inherit the parent's segment);
 4. segments from the stored centroids; eligibility and routing;
