@@ -25,12 +25,13 @@ COLUMNS = ("txn_id", "customer_id", "booked_at", "kind", "amount", "currency", "
 
 
 def parquet_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` whose names match ``file_glob``."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A file stream over what matches ``file_glob`` in ``folder``: Parquet files, or tables that are folders of them."""
+    # Braces make a plain name a pattern too: Spark streams a single file only through a pattern.
+    path = f"{folder.rstrip('/')}/{{{file_glob}}}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def tidy_movements(batch: DataFrame) -> DataFrame:

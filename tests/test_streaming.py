@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import drift, evaluation, segments as seg
 from churnkit.operators.customers import current_customers
+from churnkit.plans import streams
 from churnkit.plans.streams import tracking_input
 from churnkit.session import run_path
 from churnkit.sources import tables
@@ -131,6 +132,25 @@ def test_movement_ingest_restart_no_loss_no_repeat(spark):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def _in_parts(spark, folder, names):
+    """The named tables again, each as a folder of three files."""
+    parted = tempfile.mkdtemp(prefix="churnkit-parted-")
+    for name in names:
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{parted}/{name}.parquet")
+    return parted
+
+
+def _same_rows(a, b):
+    return a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_adaptive_window_reads_a_log_of_one_file_or_of_parts(spark):
+    folder = tables_dir("sf0.01")
+    whole = streams.adwin_monitor_stream(spark, folder)
+    assert whole.count() > 0
+    assert _same_rows(streams.adwin_monitor_stream(spark, _in_parts(spark, folder, ["bank_customers", "score_log"])), whole)
+
+
 def test_segment_tracking_restart_applies_each_month_once(spark):
     folder = tables_dir("sf0.01")
     centers = seg.centroid_matrix(tables.segment_centroids(spark, folder))
