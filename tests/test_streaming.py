@@ -158,6 +158,13 @@ def test_drift_monitor_reads_a_log_of_one_file_or_of_parts(spark):
     assert _same_rows(streams.drift_monitor_stream(spark, _in_parts(spark, folder, ["bank_customers", "score_log"])), whole)
 
 
+def test_movement_ingest_reads_a_feed_of_one_file_or_of_parts(spark):
+    folder = tables_dir("sf0.01")
+    whole = streams.ingest_transactions_stream(spark, folder)
+    assert whole.count() > 0
+    assert _same_rows(streams.ingest_transactions_stream(spark, _in_parts(spark, folder, ["card_transactions"])), whole)
+
+
 def test_segment_tracking_restart_applies_each_month_once(spark):
     folder = tables_dir("sf0.01")
     centers = seg.centroid_matrix(tables.segment_centroids(spark, folder))
