@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from churnkit.operators import churn_rates, drift, evaluation, models, segments
@@ -45,6 +46,18 @@ def test_trees_learn_what_no_line_separates(customers, fit):
     assert {first, second} == {"x", "y"} and a >= b > 2 * c and math.isclose(a + b + c, 1, abs_tol=1e-9)
 
 
+def test_forest_in_parts_scores_like_the_mean_of_its_trees(customers, tmp_path):
+    """600 rows and room for 1,800 make ten parts of three trees."""
+    cols = ["x", "y", "z"]
+    parts = models.fit_forest_parts(customers, cols, str(tmp_path), trees=30, max_depth=8, part_size=1800)
+    loaded = [RandomForestClassificationModel.load(p) for p in parts]
+    assert [m.getNumTrees for m in loaded] == [3] * 10 and len({m.toDebugString.split("\n", 1)[1] for m in loaded}) == 10
+    found = {r["customer_id"]: r["score"] for r in models.score_forest(parts, customers, cols).collect()}
+    each = [{r["customer_id"]: r["score"] for r in models.score_rows(m, customers, cols, "part").collect()} for m in loaded]
+    assert all(math.isclose(found[c], sum(e[c] for e in each) / 10, abs_tol=1e-9) for c in range(600))
+    assert len(models.fit_forest_parts(customers, cols, str(tmp_path / "whole"), trees=3, max_depth=2)) == 1
+
+
 def test_churners_weigh_as_much_as_stayers(customers):
     rows = models.class_weight(customers.where("exited = 0 OR customer_id < 100"))
     weights = {r["exited"]: r["w"] for r in rows.groupBy("exited").agg(F.sum("weight").alias("w")).collect()}
