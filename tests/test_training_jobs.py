@@ -5,6 +5,9 @@ Few trees and epochs keep the fits short; the code is that of the full jobs.
 
 from __future__ import annotations
 
+import os
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +106,20 @@ def test_model_reports_read_the_current_tables_and_the_stored_split(spark, folde
     assert any(tables.table_path(folder, "bank_customers") in path for path in rows.inputFiles())
     first, again = (training.stored_split(spark, folder).inputFiles() for _ in range(2))
     assert sorted(first) == sorted(again)
+
+
+#: The models that a report reads, by the names of their files.
+READS = {
+    "fit_logistic": {"logistic"},
+}
+
+
+@pytest.mark.parametrize("report", READS)
+def test_a_report_trains_only_the_models_it_reads(spark, folder, monkeypatch, report):
+    for name, value in {**SMALL, "version": "reports"}.items():
+        monkeypatch.setitem(training.SETTINGS, name, value)
+    runs = []
+    monkeypatch.setattr(training, "record_run", lambda spark, runs_list, path, version: runs.append(path))
+    assert getattr(training, report)(spark, folder).count() > 0
+    fitted = {re.sub(r"_\d+(_lstm)?$|_lstm$", "", name) for name in os.listdir(runs[0])}
+    assert fitted - {"rows", "stats", "train", "eligibility", "routing", "train_sequences", "forest_parts", "boosted_trees"} == READS[report]
