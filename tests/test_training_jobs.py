@@ -111,6 +111,7 @@ def test_model_reports_read_the_current_tables_and_the_stored_split(spark, folde
 #: The models that a report reads, by the names of their files.
 READS = {
     "fit_logistic": {"logistic"},
+    "perturb_abrupt_query": set(),
     "perturb_gradual_query": set(),
     "drift_scenarios_job": {"boosted"},
     "shap_importance": {"boosted"},
