@@ -108,9 +108,14 @@ def test_model_reports_read_the_current_tables_and_the_stored_split(spark, folde
     assert sorted(first) == sorted(again)
 
 
-#: The models that a report reads, by the names of their files.
+#: The models that a report reads, by the names of their files. No segment of the small tables can train a sequence expert.
 READS = {
     "fit_logistic": {"logistic"},
+    "expert_validation": {"expert"},
+    "mixture_predict": {"boosted", "expert", "sequence"},
+    "score_sequences_query": {"sequence"},
+    "fit_sequence_model": {"sequence"},
+    "fit_segment_experts": {"expert"},
     "perturb_abrupt_query": set(),
     "perturb_gradual_query": set(),
     "drift_scenarios_job": {"boosted"},
