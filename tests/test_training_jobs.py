@@ -69,6 +69,21 @@ def test_each_expert_is_validated_once(spark, folder, trained, monkeypatch):
             assert r["positives"] + r["negatives"] <= sizes[r["segment"], "validation"]
 
 
+def test_sequence_scores_read_the_given_sequences_once(spark, folder, trained):
+    """However many experts score the rows, the sequences are computed once for each customer."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    seqs = spark.createDataFrame(training.sequences(spark, folder).collect(), "customer_id long, sequence array<array<double>>")
+    rows = training._segmented(trained, spark, folder)
+    scored = trained.sequence_scores(rows, seqs.mapInArrow(count, seqs.schema))
+    assert scored.count() == rows.count() and seen.value == seqs.count()
+
+
 def test_robustness_compares_the_same_rows(spark, folder, trained, monkeypatch):
     monkeypatch.setattr(training, "load", lambda *_: trained)
     found = training.drift_robustness(spark, folder).collect()
