@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnkit.functions.ordering import running_total
 from churnkit.functions.stats import student_t_two_sided
 from churnkit.operators import drift, evaluation, explain
-from churnkit.operators.neighbours import deal_to_cells, knn_join
+from churnkit.operators.neighbours import deal_to_cells, knn_join, smallest
 from churnkit.operators.sampling import smote
 from churnkit.operators.sequence_model import LSTMNet, fit_sequence_model, score_sequences
 from churnkit.session import output_path
@@ -245,3 +245,13 @@ def test_share_alarms_follow_lasting_moves(spark):
     found = {(r["segment"], r["direction"], r["month"].month) for r in drift.share_alarms(spark.createDataFrame(rows, "month date, segment int, share_pct double")).collect()}
     # Means after the change: 23.33 and 25.71, so the rises add up to 14.67, 26.95 and 37.45; the falls to 18.83 and 34.69.
     assert found == {(0, "rise", 8), (2, "fall", 7)}
+
+
+def test_smallest_distances_are_those_of_a_stable_sort():
+    """Among many equal entries; a row with fewer finite ones than asked for ends with infinite ones."""
+    distances = np.random.default_rng(5).integers(0, 6, (50, 40)).astype(float)
+    distances[0, 3:] = np.inf
+    order = np.argsort(distances, axis=1, kind="stable")[:, :5]
+    columns, found = smallest(distances.copy(), 5)
+    assert (found == np.take_along_axis(distances, order, axis=1)).all() and (columns == order)[np.isfinite(found)].all()
+    assert smallest(distances.copy(), 90)[0].shape == (50, 40)
