@@ -90,6 +90,17 @@ def test_synthetic_rows_take_the_sequence_of_the_nearest_real_row(spark):
     assert {r["customer_id"]: r["sequence"][0][0] for r in training.inherit_sequences(train, seqs).collect()} == {1: 1.0, 2: 2.0, -1: 2.0, -2: 1.0}
 
 
+def test_sequences_are_built_once_for_their_statistics_and_their_scaling(spark, monkeypatch):
+    rows = [(i, "train", int(i < 2), *[float(i)] * len(training.Z)) for i in range(5)]
+    z = spark.createDataFrame(rows, f"customer_id long, split string, exited int, {', '.join(f'{c} double' for c in training.Z)}")
+    seqs = spark.createDataFrame([(i, [[float(i)]]) for i in range(5)], "customer_id long, sequence array<array<double>>")
+    built = []
+    monkeypatch.setattr(training, "prepared", lambda *_: (z, None))
+    monkeypatch.setattr(training, "sequences", lambda *_: built.append(1) or seqs)
+    found = {r["customer_id"]: r["sequence"][0][0] for r in training.normalize_sequences_query(spark, "").collect()}
+    assert len(built) == 1 and sorted(found, key=found.get) == list(range(5))
+
+
 def test_customers_find_the_nearest_of_many_segments(spark):
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(700, 2)).round(2)
